@@ -17,9 +17,15 @@ from reelhouse.sources.feeds import read_feeds
 
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
+    """Keyed silver: surrogate ids 1..n, as published."""
     return Silver(spark, read_feeds(spark, folder))
 
 
+def _report_silver(spark: SparkSession, folder: str) -> Silver:
+    """Silver with source ids kept as ids, for reports that never show surrogate ids."""
+    return Silver(spark, read_feeds(spark, folder), keyed=False)
+
+
 # ---------------------------------------------------------------- bronze and current
 def load_bronze_movies(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.type_movies(read_feeds(spark, folder).movie_feed)
@@ -76,11 +82,11 @@ def delivery_file_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_language_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_checks.unknown_language_codes(_silver(spark, folder))
+    return feed_checks.unknown_language_codes(_report_silver(spark, folder))
 
 
 def unmatched_merge_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_checks.unmatched_merge_ids(_silver(spark, folder))
+    return feed_checks.unmatched_merge_ids(_report_silver(spark, folder))
 
 
 def merge_chain_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,93 +151,93 @@ def cascade_update_language(spark: SparkSession, folder: str, old: str = "xx", n
 
 # ---------------------------------------------------------------- gold views
 def actor_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.actors(_silver(spark, folder))
+    return gold.actors(_report_silver(spark, folder))
 
 
 def director_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.directors(_silver(spark, folder))
+    return gold.directors(_report_silver(spark, folder))
 
 
 def company_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.production_companies(_silver(spark, folder))
+    return gold.production_companies(_report_silver(spark, folder))
 
 
 def language_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.language_usage(_silver(spark, folder))
+    return gold.language_usage(_report_silver(spark, folder))
 
 
 def country_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.production_countries(_silver(spark, folder))
+    return gold.production_countries(_report_silver(spark, folder))
 
 
 def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.yearly_summary(_silver(spark, folder))
+    return gold.yearly_summary(_report_silver(spark, folder))
 
 
 def movies_ranked(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.movies_ranked(_silver(spark, folder))
+    return gold.movies_ranked(_report_silver(spark, folder))
 
 
 def genre_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.genre_summary(_silver(spark, folder))
+    return gold.genre_summary(_report_silver(spark, folder))
 
 
 def genre_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.genre_yearly_counts(_silver(spark, folder))
+    return gold.genre_yearly_counts(_report_silver(spark, folder))
 
 
 # ---------------------------------------------------------------- analytics
 def keyword_yearly_top3(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.keyword_yearly_top3(_silver(spark, folder))
+    return analytics.keyword_yearly_top3(_report_silver(spark, folder))
 
 
 def company_yearly_top3(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.company_yearly_top3(_silver(spark, folder))
+    return analytics.company_yearly_top3(_report_silver(spark, folder))
 
 
 def country_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.country_yearly_counts(_silver(spark, folder))
+    return analytics.country_yearly_counts(_report_silver(spark, folder))
 
 
 def actor_director_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.actor_director_pairs(_silver(spark, folder))
+    return analytics.actor_director_pairs(_report_silver(spark, folder))
 
 
 def movie_credit_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.movie_credit_sizes(_silver(spark, folder))
+    return analytics.movie_credit_sizes(_report_silver(spark, folder))
 
 
 def department_job_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.department_job_counts(_silver(spark, folder))
+    return analytics.department_job_counts(_report_silver(spark, folder))
 
 
 def movie_profile_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.movie_profile_wide(_silver(spark, folder))
+    return analytics.movie_profile_wide(_report_silver(spark, folder))
 
 
 def language_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.language_pair_counts(_silver(spark, folder))
+    return analytics.language_pair_counts(_report_silver(spark, folder))
 
 
 def top_revenue_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_revenue_movies_per_genre(_silver(spark, folder))
+    return analytics.top_revenue_movies_per_genre(_report_silver(spark, folder))
 
 
 def company_name_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.company_name_duplicates(_silver(spark, folder))
+    return analytics.company_name_duplicates(_report_silver(spark, folder))
 
 
 def person_gender_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.person_gender_conflicts(_silver(spark, folder))
+    return analytics.person_gender_conflicts(_report_silver(spark, folder))
 
 
 def approx_distinct_people_per_year(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_distinct_people_per_year(_silver(spark, folder))
+    return analytics.approx_distinct_people_per_year(_report_silver(spark, folder))
 
 
 def approx_budget_quantiles_per_year(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_budget_quantiles_per_year(_silver(spark, folder))
+    return analytics.approx_budget_quantiles_per_year(_report_silver(spark, folder))
 
 
 def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_top_keywords(_silver(spark, folder))
+    return analytics.approx_top_keywords(_report_silver(spark, folder))

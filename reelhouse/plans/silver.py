@@ -24,8 +24,8 @@ from reelhouse.operators.keys import ForeignKey
 from reelhouse.operators.merge import resolve_chains
 from reelhouse.operators.numbering import SINGLE_TASK_LIMIT, number_rows
 from reelhouse.plans.current import current_credit_versions, current_movie_versions
-from reelhouse.session import checkpoint_root
-from reelhouse.sources.feeds import Feeds
+from reelhouse.session import checkpoint_root, join_path, new_work_dir
+from reelhouse.sources.feeds import MOVIE_LIST_COLUMNS, Feeds
 
 SILVER_TABLES = [
     "movie_infos", "movie_ratings", "prod_status", "people", "roles", "genders",
@@ -120,24 +120,56 @@ def rekey(df: DataFrame, old_col: str, key_map: DataFrame, map_old: str, map_new
 
 
 class Silver:
-    """Lazily built silver tables over one set of inputs."""
+    """Lazily built silver tables over one set of inputs.
+
+    With ``keyed=False`` every surrogate id equals its source id: the tables
+    have the same rows, columns and relationships, but the gap-free numbering
+    and the re-keying joins are skipped. Reports that output names and source
+    ids only (the gold views and analytics) use this cheaper form; the
+    published silver layer is always keyed.
+    """
 
     def __init__(self, spark: SparkSession, feeds: Feeds, *,
                  current_movies: DataFrame | None = None,
                  current_credits: DataFrame | None = None,
+                 stage_root: str | None = None,
+                 keyed: bool = True,
                  single_task_limit: int = SINGLE_TASK_LIMIT):
         self.spark = spark
         self.feeds = feeds
         self._current_movies = current_movies
         self._current_credits = current_credits
+        self._stage_root = stage_root
+        self.keyed = keyed
         self.single_task_limit = single_task_limit
 
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a shared intermediate result once and read it back.
+
+        Later consumers read the Parquet files (with column pruning) instead
+        of recomputing the plan, and every lineage is cut here. Each builder
+        writes into its own new folder under the shared checkpoint folder.
+        """
+        if self._stage_root is None:
+            self._stage_root = new_work_dir(self.spark, "silver-stage")
+        path = join_path(self._stage_root, name.strip("_"))
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     # ------------------------------------------------------------ inputs
+    @cached_property
+    def _current_with_lists(self) -> DataFrame:
+        """Current movies plus their five list fields parsed, staged in one job."""
+        base = self._current_movies
+        if base is None:
+            base = current_movie_versions(self.feeds.movie_feed)
+        parsed = [parse_list(F.col(c), ELEMENT_FIELDS[c]).alias(f"_parsed_{c}") for c in MOVIE_LIST_COLUMNS]
+        return self._stage("current_movies", base.select("*", *parsed))
+
     @cached_property
     def current_movies(self) -> DataFrame:
-        if self._current_movies is not None:
-            return self._current_movies
-        return current_movie_versions(self.feeds.movie_feed)
+        return self._current_with_lists.select(
+            *[c for c in self._current_with_lists.columns if not c.startswith("_parsed_")])
 
     @cached_property
     def current_credits(self) -> DataFrame:
@@ -150,12 +182,20 @@ class Silver:
         return self.feeds.language_codes.select("language_id").distinct()
 
     def _number(self, df: DataFrame, col: str, out: str, **kw) -> DataFrame:
+        if not self.keyed:
+            return df.withColumn(out, F.col(col))
         return number_rows(df, col, out, single_task_limit=self.single_task_limit, **kw)
 
+    def _rekey(self, df: DataFrame, old_col: str, key_map: DataFrame, map_old: str, map_new: str,
+               new_col: str) -> DataFrame:
+        if not self.keyed:
+            return df.select(*[F.col(c).alias(new_col) if c == old_col else F.col(c) for c in df.columns])
+        return rekey(df, old_col, key_map, map_old, map_new, new_col)
+
     def movie_elements(self, field: str) -> DataFrame:
         """(movie_id_old, element fields as text) for good ``field`` lists of current movies."""
-        parsed = parse_list(F.col(field), ELEMENT_FIELDS[field])
-        return self.current_movies.select(F.col("id").alias("movie_id_old"), F.inline(parsed))
+        return self._current_with_lists.select(F.col("id").alias("movie_id_old"),
+                                               F.inline(F.col(f"_parsed_{field}")))
 
     def _id_name_elements(self, field: str) -> DataFrame:
         return (self.movie_elements(field)
@@ -183,7 +223,8 @@ class Silver:
         )
         with_lang = cleaned.join(known, cleaned["_lang"] == known["_known"], "left") \
             .withColumnRenamed("_known", "original_language_id").drop("_lang")
-        return self._number(with_lang, "id", "movie_id")
+        numbered = self._number(with_lang, "id", "movie_id")
+        return self._stage("movies_numbered", numbered) if self.keyed else numbered
 
     @cached_property
     def movie_infos(self) -> DataFrame:
@@ -205,7 +246,7 @@ class Silver:
             "vote_count")
 
     def _rekey_movie(self, df: DataFrame) -> DataFrame:
-        return rekey(df, "movie_id_old", self.movie_key, "movie_id_old", "movie_id", "movie_id")
+        return self._rekey(df, "movie_id_old", self.movie_key, "movie_id_old", "movie_id", "movie_id")
 
     # ------------------------------------------------------------ code lists
     @cached_property
@@ -226,23 +267,26 @@ class Silver:
 
     # ------------------------------------------------------------ credits
     @cached_property
-    def _credits_of_current_movies(self) -> DataFrame:
+    def _credit_lists(self) -> DataFrame:
+        """Current credits of current movies with cast and crew parsed, staged in one job."""
         ids = self.current_movies.select(F.col("id").alias("_mid"))
         cc = self.current_credits
-        return cc.join(ids, cc["movie_id"] == ids["_mid"], "left_semi")
+        of_movies = cc.join(ids, cc["movie_id"] == ids["_mid"], "left_semi")
+        return self._stage("credit_lists", of_movies.select(
+            F.col("movie_id").alias("movie_id_old"),
+            parse_list(F.col("cast"), ELEMENT_FIELDS["cast"]).alias("cast"),
+            parse_list(F.col("crew"), ELEMENT_FIELDS["crew"]).alias("crew")))
 
     @cached_property
     def cast_elements(self) -> DataFrame:
-        parsed = parse_list(F.col("cast"), ELEMENT_FIELDS["cast"])
-        el = self._credits_of_current_movies.select(F.col("movie_id").alias("movie_id_old"), F.inline(parsed))
+        el = self._credit_lists.select("movie_id_old", F.inline("cast"))
         return el.select("movie_id_old", json_integer(F.col("id")).alias("person"), "name",
                          json_integer(F.col("gender"), "int").alias("gender"), "character") \
             .where(F.col("person").isNotNull())
 
     @cached_property
     def crew_elements(self) -> DataFrame:
-        parsed = parse_list(F.col("crew"), ELEMENT_FIELDS["crew"])
-        el = self._credits_of_current_movies.select(F.col("movie_id").alias("movie_id_old"), F.inline(parsed))
+        el = self._credit_lists.select("movie_id_old", F.inline("crew"))
         return el.select("movie_id_old", json_integer(F.col("id")).alias("person"), "name",
                          json_integer(F.col("gender"), "int").alias("gender"), "department", "job") \
             .where(F.col("person").isNotNull())
@@ -277,14 +321,15 @@ class Silver:
             .when(F.col("in_cast"), F.lit(1)).otherwise(F.lit(2)).cast("int").alias("role_id"),
         )
         numbered = self._number(resolved, "people_id_old", "people_id")
-        return numbered.select("people_id", "people_id_old", "people_name", "gender_id", "role_id")
+        return self._stage("people", numbered.select(
+            "people_id", "people_id_old", "people_name", "gender_id", "role_id"))
 
     @cached_property
     def people_key(self) -> DataFrame:
         return self.people.select("people_id", "people_id_old")
 
     def _rekey_person(self, df: DataFrame) -> DataFrame:
-        return rekey(df, "person", self.people_key, "people_id_old", "people_id", "people_id")
+        return self._rekey(df, "person", self.people_key, "people_id_old", "people_id", "people_id")
 
     @cached_property
     def departments(self) -> DataFrame:
@@ -332,7 +377,7 @@ class Silver:
     @cached_property
     def movie_genres(self) -> DataFrame:
         links = self._id_name_elements("genres").select("movie_id_old", "src").distinct()
-        rows = rekey(self._rekey_movie(links), "src", self.genres, "genre_id_old", "genre_id", "genre_id")
+        rows = self._rekey(self._rekey_movie(links), "src", self.genres, "genre_id_old", "genre_id", "genre_id")
         return rows.select("movie_id", "genre_id")
 
     @cached_property
@@ -345,7 +390,7 @@ class Silver:
     @cached_property
     def movie_keywords(self) -> DataFrame:
         links = self._id_name_elements("keywords").select("movie_id_old", "src").distinct()
-        rows = rekey(self._rekey_movie(links), "src", self.keywords, "keyword_id_old", "keyword_id", "keyword_id")
+        rows = self._rekey(self._rekey_movie(links), "src", self.keywords, "keyword_id_old", "keyword_id", "keyword_id")
         return rows.select("movie_id", "keyword_id")
 
     # ------------------------------------------------------------ companies
@@ -361,8 +406,8 @@ class Silver:
         el = self._id_name_elements("production_companies")
         chains = self.merge_chains.select(F.col("old_id").alias("_old"), F.col("final_id").alias("_final"))
         joined = el.join(chains, el["src"] == chains["_old"], "left")
-        return joined.select("movie_id_old", "src", "name",
-                             F.coalesce(F.col("_final"), F.col("src")).alias("company"))
+        return self._stage("company_elements", joined.select(
+            "movie_id_old", "src", "name", F.coalesce(F.col("_final"), F.col("src")).alias("company")))
 
     @cached_property
     def prod_companies(self) -> DataFrame:
@@ -377,7 +422,7 @@ class Silver:
     @cached_property
     def movie_prod_companies(self) -> DataFrame:
         links = self.company_elements.select("movie_id_old", "company").distinct()
-        rows = rekey(self._rekey_movie(links), "company", self.prod_companies, "company_id_old",
+        rows = self._rekey(self._rekey_movie(links), "company", self.prod_companies, "company_id_old",
                      "company_id", "company_id")
         return rows.select("movie_id", "company_id")
 

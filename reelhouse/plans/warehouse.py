@@ -31,16 +31,6 @@ from reelhouse.plans.silver import FOREIGN_KEYS, PRIMARY_KEYS, SILVER_TABLES, Si
 from reelhouse.session import checkpoint_root, join_path
 from reelhouse.sources.feeds import Feeds, read_feeds
 
-# Intermediate results written once and shared by several silver tables, in build order.
-STAGED_RESULTS = ["_movies_numbered", "cast_elements", "crew_elements", "merge_chains", "company_elements"]
-BUILD_ORDER = [
-    "_movies_numbered", "movie_infos", "movie_ratings", "prod_status", "roles", "genders", "languages",
-    "cast_elements", "crew_elements", "people", "departments", "jobs", "movie_crew", "movie_cast",
-    "genres", "movie_genres", "keywords", "movie_keywords", "merge_chains", "company_elements",
-    "prod_companies", "movie_prod_companies", "countries", "movie_prod_countries", "movie_spoken_languages",
-]
-
-
 class KeyViolation(RuntimeError):
     """A silver key check failed; nothing was published."""
 
@@ -70,11 +60,10 @@ def materialize_silver(spark: SparkSession, feeds: Feeds, run_root: str, *,
     """
     current = current or {}
     silver = Silver(spark, feeds, current_movies=current.get("current_movies"),
-                    current_credits=current.get("current_credits"))
-    for name in BUILD_ORDER:
-        folder = "staging" if name in STAGED_RESULTS else "silver"
-        path = join_path(run_root, folder, name.lstrip("_"))
-        silver.__dict__[name] = _write(getattr(silver, name), path)
+                    current_credits=current.get("current_credits"),
+                    stage_root=join_path(run_root, "staging"))
+    for name in SILVER_TABLES:
+        silver.__dict__[name] = _write(getattr(silver, name), join_path(run_root, "silver", name))
     return {t: getattr(silver, t) for t in SILVER_TABLES}
 
 

@@ -166,3 +166,12 @@ def test_language_usage_lists_every_language(built):
     for r in e.spoken():
         spoken[r["language_id"]] += 1
     assert got == {c: (orig[c], spoken[c]) for c in e.codes}
+
+
+def test_reports_do_not_depend_on_surrogate_ids(spark, odd_dir):
+    keyed = Silver(spark, read_feeds(spark, odd_dir))
+    plain = Silver(spark, read_feeds(spark, odd_dir), keyed=False)
+    for view in ["actors", "directors", "production_companies", "yearly_summary", "movies_ranked"]:
+        a = sorted((tuple(r) for r in gold.VIEW_BUILDERS[view](keyed).collect()), key=repr)
+        b = sorted((tuple(r) for r in gold.VIEW_BUILDERS[view](plain).collect()), key=repr)
+        assert a == b, view
