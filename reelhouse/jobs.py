@@ -81,6 +81,11 @@ def delivery_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.delivery_file_stats(feeds.movie_feed, feeds.credit_feed)
 
 
+def arrival_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = read_feeds(spark, folder)
+    return feed_checks.arrival_day_counts(feeds.movie_feed, feeds.credit_feed)
+
+
 def unknown_language_codes(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.unknown_language_codes(_report_silver(spark, folder))
 

@@ -139,3 +139,17 @@ def unmatched_merge_ids(silver: Silver) -> DataFrame:
                .select("old_id", "new_id", F.col("_old_seen").isNotNull().alias("old_seen"),
                        F.col("_new_seen").isNotNull().alias("new_seen")))
     return flagged.where(~F.col("old_seen") | ~F.col("new_seen"))
+
+
+def arrival_day_counts(movie_feed: DataFrame, credit_feed: DataFrame) -> DataFrame:
+    """Rows and distinct records per feed and UTC arrival day, over whole tables."""
+    def day(ts):
+        return F.date_from_unix_date(F.call_function("div", F.unix_micros(ts), F.lit(86_400_000_000)).cast("int"))
+
+    rows = movie_feed.select(F.lit("movie_feed").alias("table_name"), F.col("id").alias("record_id"),
+                             day(F.col("delivered_at")).alias("arrival_day")).unionByName(
+        credit_feed.select(F.lit("credit_feed").alias("table_name"), F.col("movie_id").alias("record_id"),
+                           day(F.col("delivered_at")).alias("arrival_day")))
+    return rows.groupBy("table_name", "arrival_day").agg(
+        F.count(F.lit(1)).cast("long").alias("row_count"),
+        F.count_distinct("record_id").cast("long").alias("record_count"))

@@ -65,3 +65,30 @@ def join_path(base: str, *parts: str) -> str:
 
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Jobs with pandas functions run them on the executors, which import this
+    package by name. When it is not installed there, a zip of it is written
+    to the shared work folder and added with ``addPyFile`` (the programmatic
+    form of ``spark-submit --py-files``), once per application.
+    """
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = Path(__file__).resolve().parent
+    folder = new_work_dir(spark, "pyfiles")
+    archive = os.path.join(local_path(folder), "reelhouse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package_dir.rglob("*.py")):
+            zf.write(path, path.relative_to(package_dir.parent).as_posix())
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
