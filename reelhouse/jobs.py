@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import analytics, bronze, current, feed_checks, gold, warehouse
+from reelhouse.plans import analytics, bronze, current, feed_checks, gold, round_trip, warehouse
 from reelhouse.plans.silver import Silver
 from reelhouse.session import new_work_dir
 from reelhouse.sources.feeds import read_feeds
@@ -35,6 +35,10 @@ def load_bronze_credits(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.bronze_credits(read_feeds(spark, folder).credit_feed)
 
 
+def csv_delivery_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return round_trip.csv_round_trip(spark, read_feeds(spark, folder).movie_feed, new_work_dir(spark, "round-trip"))
+
+
 def typing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.typing_rejects(read_feeds(spark, folder).movie_feed)
 

@@ -105,3 +105,21 @@ def dense_rank(df: DataFrame, col: str, out: str, *, descending: bool = True,
                        rows_per_bucket=rows_per_bucket).withColumnRenamed(col, "_rank_value")
     joined = df.join(ranks, df[col].eqNullSafe(ranks["_rank_value"]), "inner")
     return joined.drop("_rank_value")
+
+
+def extend_key_map(key_map: DataFrame | None, ids: DataFrame, old: str, new: str, *,
+                   single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+    """Keep every existing (old, new) pair and give unseen ``old`` ids the next free numbers.
+
+    New ids are numbered in ascending source-id order after the largest
+    surrogate id already given out, so surrogate ids never change once
+    assigned and downstream references stay valid across incremental runs.
+    """
+    candidates = ids.select(old).where(F.col(old).isNotNull()).distinct()
+    if key_map is None:
+        return number_rows(candidates, old, new, single_task_limit=single_task_limit).select(old, new)
+    fresh = candidates.join(key_map.select(old), old, "left_anti")
+    top = key_map.agg(F.max(new)).first()[0] or 0
+    numbered = number_rows(fresh, old, "_local", single_task_limit=single_task_limit)
+    extended = numbered.select(old, (F.col("_local") + F.lit(top)).cast("long").alias(new))
+    return key_map.select(old, F.col(new).cast("long")).unionByName(extended)
