@@ -130,8 +130,13 @@ silver_languages = _silver_table("languages")
 silver_movie_spoken_languages = _silver_table("movie_spoken_languages")
 
 
+def _materialized_silver(spark: SparkSession, folder: str, label: str) -> dict[str, DataFrame]:
+    """The twenty silver tables written once under a fresh work folder and read back."""
+    return warehouse.materialize_silver(spark, read_feeds(spark, folder), new_work_dir(spark, label))
+
+
 def key_violation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.check_keys(_silver(spark, folder).tables())
+    return warehouse.check_keys(_materialized_silver(spark, folder, "key-report"))
 
 
 def build_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +144,7 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.build_gold(spark, _silver(spark, folder).tables())
+    return warehouse.build_gold(spark, _materialized_silver(spark, folder, "gold"))
 
 
 def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -333,11 +333,12 @@ class Silver:
 
     @cached_property
     def departments(self) -> DataFrame:
-        return build_dictionary(self.crew_elements, "department", "department_id", "department_name")
+        return self._stage("departments", build_dictionary(
+            self.crew_elements, "department", "department_id", "department_name"))
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return build_dictionary(self.crew_elements, "job", "job_id", "job_name")
+        return self._stage("jobs", build_dictionary(self.crew_elements, "job", "job_id", "job_name"))
 
     def _spelling_map(self, col: str, dictionary: DataFrame, dict_name: str, dict_id: str) -> DataFrame:
         spellings = self.crew_elements.select(F.col(col).alias("_spelling")).where(
