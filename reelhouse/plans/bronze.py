@@ -76,3 +76,46 @@ def quarantine_bad_json(movie_feed: DataFrame, credit_feed: DataFrame) -> DataFr
         _bad_fields(credit_feed, "credit_feed", "movie_id", CREDIT_LIST_COLUMNS),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the raw tables.
+def _whole_sql(col: str, type_name: str) -> str:
+    s = f"trim({col}, ' ')"
+    return (f"CASE WHEN {col} IS NULL OR {s} = '' THEN CAST(0 AS {type_name}) "
+            f"WHEN regexp_full_match({s}, '-?[0-9]+(\\.0*)?') "
+            f"THEN TRY_CAST(regexp_extract({s}, '^(-?[0-9]+)', 1) AS {type_name}) END")
+
+
+def _decimal_sql(col: str) -> str:
+    s = f"trim({col}, ' ')"
+    return (f"CASE WHEN {col} IS NULL OR {s} = '' THEN CAST(0 AS DOUBLE) "
+            f"WHEN regexp_full_match({s}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+def _date_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({col} AS DATE) END"
+
+
+TYPED_MOVIE_COLUMNS_SQL = ", ".join([
+    "id", "title", "original_title", f"{_date_sql('release_date')} AS release_date", "status", "original_language",
+    f"{_whole_sql('budget', 'BIGINT')} AS budget", f"{_whole_sql('revenue', 'BIGINT')} AS revenue",
+    f"{_whole_sql('runtime', 'INTEGER')} AS runtime", f"{_decimal_sql('popularity')} AS popularity",
+    f"{_decimal_sql('vote_average')} AS vote_average", f"{_whole_sql('vote_count', 'INTEGER')} AS vote_count",
+    "overview", "tagline", "homepage", "genres", "keywords", "production_companies", "production_countries",
+    "spoken_languages", "updated_at", "delivered_at", "source_file",
+])
+
+LOAD_BRONZE_MOVIES_SQL = f"SELECT {TYPED_MOVIE_COLUMNS_SQL} FROM movie_feed"
+
+LOAD_BRONZE_CREDITS_SQL = (
+    'SELECT movie_id, title, "cast", crew, updated_at, delivered_at, source_file FROM credit_feed')
+
+TYPING_REJECTS_SQL = "SELECT DISTINCT id, updated_at, source_file, field, raw_value FROM (" + " UNION ALL ".join(
+    f"SELECT id, updated_at, source_file, '{f}' AS field, {f} AS raw_value, "
+    f"({f} IS NOT NULL AND {f} <> '' AND ({expr}) IS NULL) AS rejected FROM movie_feed"
+    for f, expr in [
+        ("budget", _whole_sql("budget", "BIGINT")), ("revenue", _whole_sql("revenue", "BIGINT")),
+        ("runtime", _whole_sql("runtime", "INTEGER")), ("vote_count", _whole_sql("vote_count", "INTEGER")),
+        ("popularity", _decimal_sql("popularity")), ("vote_average", _decimal_sql("vote_average")),
+        ("release_date", _date_sql("release_date")),
+    ]) + ") WHERE rejected"

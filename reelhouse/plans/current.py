@@ -33,3 +33,26 @@ def current_movie_versions(movie_feed: DataFrame) -> DataFrame:
 
 def current_credit_versions(credit_feed: DataFrame) -> DataFrame:
     return current_credits(bronze_credits(credit_feed))
+
+
+# Reference SQL (DuckDB dialect): the greatest row per key, NULL lowest, over the typed feeds.
+_MOVIE_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "updated_at", "delivered_at", "source_file", "title", "original_title", "release_date", "status",
+    "original_language", "budget", "revenue", "runtime", "popularity", "vote_average", "vote_count",
+    "overview", "tagline", "homepage", "genres", "keywords", "production_companies", "production_countries",
+    "spoken_languages"])
+
+
+def _current_movies_sql() -> str:
+    from reelhouse.plans.bronze import TYPED_MOVIE_COLUMNS_SQL
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
+            f"{_MOVIE_TIE_ORDER}) AS _rn FROM (SELECT {TYPED_MOVIE_COLUMNS_SQL} FROM movie_feed)) WHERE _rn = 1")
+
+
+CURRENT_MOVIE_VERSIONS_SQL = _current_movies_sql()
+
+CURRENT_CREDIT_VERSIONS_SQL = (
+    'SELECT * EXCLUDE (_rn) FROM (SELECT movie_id, title, "cast", crew, updated_at, delivered_at, source_file, '
+    'row_number() OVER (PARTITION BY movie_id ORDER BY updated_at DESC NULLS LAST, delivered_at DESC NULLS LAST, '
+    'source_file DESC NULLS LAST, title DESC NULLS LAST, "cast" DESC NULLS LAST, crew DESC NULLS LAST) AS _rn '
+    'FROM credit_feed) WHERE _rn = 1')

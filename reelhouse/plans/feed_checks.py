@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators.ordered import max_before
+from reelhouse.plans.current import CURRENT_CREDIT_VERSIONS_SQL, CURRENT_MOVIE_VERSIONS_SQL
 from reelhouse.plans.silver import Silver, recode_language
 
 
@@ -153,3 +154,52 @@ def arrival_day_counts(movie_feed: DataFrame, credit_feed: DataFrame) -> DataFra
     return rows.groupBy("table_name", "arrival_day").agg(
         F.count(F.lit(1)).cast("long").alias("row_count"),
         F.count_distinct("record_id").cast("long").alias("record_count"))
+
+
+# Reference SQL (DuckDB dialect) stating the same reports over the raw tables.
+_MOVIE_TEXT = ["title", "original_title", "release_date", "status", "original_language", "budget", "revenue",
+               "runtime", "popularity", "vote_average", "vote_count", "overview", "tagline", "homepage", "genres",
+               "keywords", "production_companies", "production_countries", "spoken_languages", "source_file"]
+_CREDIT_TEXT = ["title", "cast", "crew", "source_file"]
+
+PROFILE_RAW_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f'count(*) FILTER (WHERE "{c}" IS NULL) AS null_count, '
+    f"count(*) FILTER (WHERE \"{c}\" = '') AS empty_count, "
+    f"count(*) FILTER (WHERE \"{c}\" <> '' AND trim(\"{c}\", ' ') = '') AS blank_count, "
+    f"count(*) FILTER (WHERE trim(\"{c}\", ' ') <> '' AND trim(\"{c}\", ' ') <> \"{c}\") AS padded_count, "
+    f"count(*) FILTER (WHERE \"{c}\" = '0') AS zero_count FROM {t}"
+    for t, cols in [("movie_feed", _MOVIE_TEXT), ("credit_feed", _CREDIT_TEXT)] for c in cols)
+
+VERSION_CONFLICTS_SQL = (
+    "SELECT id, updated_at, count(*) AS variant_count, sum(n) AS row_count FROM ("
+    "SELECT id, updated_at, count(*) AS n FROM movie_feed GROUP BY ALL_CONTENT) "
+    "GROUP BY id, updated_at HAVING count(*) >= 2"
+).replace("GROUP BY ALL_CONTENT", "GROUP BY " + ", ".join(
+    ["id", "updated_at"] + [c for c in _MOVIE_TEXT if c != "source_file"]))
+
+LATE_VERSIONS_SQL = (
+    "SELECT * FROM (SELECT r.id, r.updated_at, r.delivered_at, r.source_file, "
+    "(SELECT max(o.updated_at) FROM movie_feed o WHERE o.id = r.id AND o.delivered_at < r.delivered_at) "
+    "AS superseded_at FROM (SELECT DISTINCT id, updated_at, delivered_at, source_file FROM movie_feed) r) "
+    "WHERE superseded_at > updated_at")
+
+ORPHAN_CREDITS_SQL = (
+    "SELECT movie_id, title, updated_at FROM (" + CURRENT_CREDIT_VERSIONS_SQL + ") c "
+    "WHERE NOT EXISTS (SELECT 1 FROM movie_feed m WHERE m.id = c.movie_id)")
+
+MOVIES_WITHOUT_CREDITS_SQL = (
+    "SELECT id, title, updated_at FROM (" + CURRENT_MOVIE_VERSIONS_SQL + ") m "
+    "WHERE NOT EXISTS (SELECT 1 FROM credit_feed c WHERE c.movie_id = m.id)")
+
+DELIVERY_FILE_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, source_file, sum(n) AS row_count, count(*) AS distinct_rows, "
+    f"count(DISTINCT {key}) AS record_count, min(updated_at) AS first_update, max(updated_at) AS last_update, "
+    f"min(delivered_at) AS first_delivery, max(delivered_at) AS last_delivery "
+    f"FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY source_file"
+    for t, key in [("movie_feed", "id"), ("credit_feed", "movie_id")])
+
+ARRIVAL_DAY_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(DATE '1970-01-01' + CAST(epoch_us(delivered_at) // 86400000000 AS INTEGER) "
+    f"AS DATE) AS arrival_day, count(*) AS row_count, count(DISTINCT {key}) AS record_count FROM {t} GROUP BY 2"
+    for t, key in [("movie_feed", "id"), ("credit_feed", "movie_id")])
