@@ -29,7 +29,7 @@ from reelhouse.plans.bronze import bronze_credits, quarantine_bad_json, type_mov
 from reelhouse.plans.current import current_credits, current_movies
 from reelhouse.plans.silver import FOREIGN_KEYS, PRIMARY_KEYS, SILVER_TABLES, Silver
 from reelhouse.session import checkpoint_root, join_path
-from reelhouse.sources.feeds import Feeds, read_feeds
+from reelhouse.sources.feeds import Feeds, read_feeds, read_feeds_csv
 
 class KeyViolation(RuntimeError):
     """A silver key check failed; nothing was published."""
@@ -214,13 +214,16 @@ def main(argv: list[str] | None = None) -> int:
     """Command line: rebuild the warehouse from an input folder into an output root."""
     parser = argparse.ArgumentParser(prog="python -m reelhouse.plans.warehouse",
                                      description="Rebuild bronze, silver and gold from the delivered feeds.")
-    parser.add_argument("--input", required=True, help="folder holding the four feed tables as Parquet")
+    parser.add_argument("--input", required=True, help="folder holding the four feed tables")
+    parser.add_argument("--input-format", choices=["parquet", "csv"], default="parquet",
+                        help="parquet: <input>/<table>.parquet; csv: delivery files under <input>/<table>/")
     parser.add_argument("--output", required=True, help="output root; each run writes a new folder under it")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     from reelhouse.session import build_session
     spark = build_session("reelhouse-rebuild", args.master)
-    manifest = rebuild_warehouse(spark, read_feeds(spark, args.input), args.output)
+    feeds = read_feeds(spark, args.input) if args.input_format == "parquet" else read_feeds_csv(spark, args.input)
+    manifest = rebuild_warehouse(spark, feeds, args.output)
     for row in manifest.collect():
         print(f"{row['layer']:<11} {row['table_name']:<24} {row['row_count']}")
     return 0

@@ -91,3 +91,20 @@ def read_feeds(spark: SparkSession, folder: str) -> Feeds:
         language_codes=read_table(spark, folder, "language_codes"),
         company_merges=read_table(spark, folder, "company_merges"),
     )
+
+
+def read_feeds_csv(spark: SparkSession, folder: str) -> Feeds:
+    """Read the four inputs as delivered CSV files.
+
+    ``<folder>/movie_feed/`` and ``<folder>/credit_feed/`` hold delivery files
+    (any folder depth); ``language_codes`` and ``company_merges`` are CSV
+    folders or files with a header row. Every schema is declared.
+    """
+    from reelhouse.sources.delivery_csv import CSV_OPTIONS
+
+    def read(name: str) -> DataFrame:
+        return (spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+                .schema(TABLE_SCHEMAS[name]).csv(join_path(folder, name)))
+
+    return Feeds(movie_feed=read("movie_feed"), credit_feed=read("credit_feed"),
+                 language_codes=read("language_codes"), company_merges=read("company_merges"))
