@@ -28,77 +28,94 @@ def _report_silver(spark: SparkSession, folder: str) -> Silver:
 
 # ---------------------------------------------------------------- bronze and current
 def load_bronze_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed bronze movie rows: every delivered row, numbers and dates typed leniently."""
     return bronze.type_movies(read_feeds(spark, folder).movie_feed)
 
 
 def load_bronze_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze credit rows: every delivered row unchanged, JSON kept as text."""
     return bronze.bronze_credits(read_feeds(spark, folder).credit_feed)
 
 
 def csv_delivery_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the movie feed as delivery CSV files, read them back and verify nothing changed."""
     return round_trip.csv_round_trip(spark, read_feeds(spark, folder).movie_feed, new_work_dir(spark, "round-trip"))
 
 
 def typing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw movie values that were present but could not be typed (they would silently become NULL)."""
     return bronze.typing_rejects(read_feeds(spark, folder).movie_feed)
 
 
 def quarantine_bad_json(spark: SparkSession, folder: str) -> DataFrame:
+    """List fields of both feeds that are not JSON arrays of objects."""
     feeds = read_feeds(spark, folder)
     return bronze.quarantine_bad_json(feeds.movie_feed, feeds.credit_feed)
 
 
 def current_movie_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every movie, whatever order the records arrived in."""
     return current.current_movie_versions(read_feeds(spark, folder).movie_feed)
 
 
 def current_credit_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current credits record of every movie."""
     return current.current_credit_versions(read_feeds(spark, folder).credit_feed)
 
 
 # ---------------------------------------------------------------- feed checks
 def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, empty, blank, padded and zero counts for every text column of both feeds."""
     feeds = read_feeds(spark, folder)
     return feed_checks.profile_raw_columns(feeds.movie_feed, feeds.credit_feed)
 
 
 def version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies with two different records stamped with the same update time."""
     return feed_checks.version_conflicts(read_feeds(spark, folder).movie_feed)
 
 
 def late_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie records that arrived after a newer version of the same movie."""
     return feed_checks.late_versions(read_feeds(spark, folder).movie_feed)
 
 
 def orphan_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Current credit records of movies that never appear in the movie feed."""
     feeds = read_feeds(spark, folder)
     return feed_checks.orphan_credits(current.current_credit_versions(feeds.credit_feed), feeds.movie_feed)
 
 
 def movies_without_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Current movies for which no credits record was ever delivered."""
     feeds = read_feeds(spark, folder)
     return feed_checks.movies_without_credits(current.current_movie_versions(feeds.movie_feed), feeds.credit_feed)
 
 
 def delivery_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct rows, records and time ranges per delivery file."""
     feeds = read_feeds(spark, folder)
     return feed_checks.delivery_file_stats(feeds.movie_feed, feeds.credit_feed)
 
 
 def arrival_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct records per feed and UTC arrival day."""
     feeds = read_feeds(spark, folder)
     return feed_checks.arrival_day_counts(feeds.movie_feed, feeds.credit_feed)
 
 
 def unknown_language_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Language codes used by current movies that the language list does not know."""
     return feed_checks.unknown_language_codes(_report_silver(spark, folder))
 
 
 def unmatched_merge_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Company merge pairs that refer to companies seen in no current movie."""
     return feed_checks.unmatched_merge_ids(_report_silver(spark, folder))
 
 
 def merge_chain_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """The final surviving company of every merged id, following chains and reporting cycles."""
     return _silver(spark, folder).merge_chains
 
 
@@ -136,28 +153,34 @@ def _materialized_silver(spark: SparkSession, folder: str, label: str) -> dict[s
 
 
 def key_violation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per primary and foreign key check of the silver layer (41 checks)."""
     return warehouse.check_keys(_materialized_silver(spark, folder, "key-report"))
 
 
 def build_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Write, check and publish the twenty silver tables; report their sizes."""
     return warehouse.build_silver(spark, read_feeds(spark, folder), new_work_dir(spark, "warehouse"))
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the seven gold views over silver; report their sizes."""
     return warehouse.build_gold(spark, _materialized_silver(spark, folder, "gold"))
 
 
 def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild bronze, quarantine, current versions, silver and gold; report every object written."""
     return warehouse.rebuild_warehouse(spark, read_feeds(spark, folder), new_work_dir(spark, "warehouse"))
 
 
 def cascade_delete_language(spark: SparkSession, folder: str, code: str = "fr") -> DataFrame:
+    """Delete a language from silver with everything that depends on it; sizes before and after."""
     out = new_work_dir(spark, "cascade")
     tables = warehouse.materialize_silver(spark, read_feeds(spark, folder), out + "/base")
     return warehouse.cascade_delete_language(spark, tables, code, out)
 
 
 def cascade_update_language(spark: SparkSession, folder: str, old: str = "xx", new: str = "zz") -> DataFrame:
+    """Rename a language code everywhere it is referenced; rows changed per table."""
     out = new_work_dir(spark, "cascade")
     tables = warehouse.materialize_silver(spark, read_feeds(spark, folder), out + "/base")
     return warehouse.cascade_update_language(spark, tables, old, new, out)
@@ -165,93 +188,116 @@ def cascade_update_language(spark: SparkSession, folder: str, old: str = "xx", n
 
 # ---------------------------------------------------------------- gold views
 def actor_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Career statistics per actor (gold view actors)."""
     return gold.actors(_report_silver(spark, folder))
 
 
 def director_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Career statistics per main director (gold view directors)."""
     return gold.directors(_report_silver(spark, folder))
 
 
 def company_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics per production company after merging (gold view production_companies)."""
     return gold.production_companies(_report_silver(spark, folder))
 
 
 def language_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each listed language is an original or a spoken language (gold view)."""
     return gold.language_usage(_report_silver(spark, folder))
 
 
 def country_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies per production country (gold view production_countries)."""
     return gold.production_countries(_report_silver(spark, folder))
 
 
 def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Volumes, money, runtime, ratings, credit sizes and top genres per release year (gold view)."""
     return gold.yearly_summary(_report_silver(spark, folder))
 
 
 def movies_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies with at least ten votes ranked by budget, revenue, profit and rating (gold view)."""
     return gold.movies_ranked(_report_silver(spark, folder))
 
 
 def genre_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics per genre in the shape of the company view."""
     return gold.genre_summary(_report_silver(spark, folder))
 
 
 def genre_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie counts per release year and genre name."""
     return gold.genre_yearly_counts(_report_silver(spark, folder))
 
 
 # ---------------------------------------------------------------- analytics
 def keyword_yearly_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent keywords of each release year."""
     return analytics.keyword_yearly_top3(_report_silver(spark, folder))
 
 
 def company_yearly_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent companies of each release year."""
     return analytics.company_yearly_top3(_report_silver(spark, folder))
 
 
 def country_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies per production country and release year."""
     return analytics.country_yearly_counts(_report_silver(spark, folder))
 
 
 def actor_director_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies each actor made with each director."""
     return analytics.actor_director_pairs(_report_silver(spark, folder))
 
 
 def movie_credit_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cast and crew sizes of every movie, as credit rows and as distinct people."""
     return analytics.movie_credit_sizes(_report_silver(spark, folder))
 
 
 def department_job_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Crew credits, movies and people per department and job."""
     return analytics.department_job_counts(_report_silver(spark, folder))
 
 
 def movie_profile_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One denormalized row per movie with its genres, companies, countries, languages and directors."""
     return analytics.movie_profile_wide(_report_silver(spark, folder))
 
 
 def language_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each original language goes with each spoken language."""
     return analytics.language_pair_counts(_report_silver(spark, folder))
 
 
 def top_revenue_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-grossing movies of each genre."""
     return analytics.top_revenue_movies_per_genre(_report_silver(spark, folder))
 
 
 def company_name_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies whose names match apart from case and accents, with a proposed survivor."""
     return analytics.company_name_duplicates(_report_silver(spark, folder))
 
 
 def person_gender_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose credits disagree on gender, with the gender kept."""
     return analytics.person_gender_conflicts(_report_silver(spark, folder))
 
 
 def approx_distinct_people_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct credited people per release year (HyperLogLog++)."""
     return analytics.approx_distinct_people_per_year(_report_silver(spark, folder))
 
 
 def approx_budget_quantiles_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile budget per release year."""
     return analytics.approx_budget_quantiles_per_year(_report_silver(spark, folder))
 
 
 def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords attached to at least half a percent of all movie-keyword links."""
     return analytics.approx_top_keywords(_report_silver(spark, folder))
