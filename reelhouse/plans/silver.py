@@ -134,6 +134,7 @@ class Silver:
                  current_credits: DataFrame | None = None,
                  stage_root: str | None = None,
                  keyed: bool = True,
+                 bundle_lists: bool = False,
                  single_task_limit: int = SINGLE_TASK_LIMIT):
         self.spark = spark
         self.feeds = feeds
@@ -141,6 +142,7 @@ class Silver:
         self._current_credits = current_credits
         self._stage_root = stage_root
         self.keyed = keyed
+        self.bundle_lists = bundle_lists
         self.single_task_limit = single_task_limit
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
@@ -158,18 +160,12 @@ class Silver:
 
     # ------------------------------------------------------------ inputs
     @cached_property
-    def _current_with_lists(self) -> DataFrame:
-        """Current movies plus their five list fields parsed, staged in one job."""
+    def current_movies(self) -> DataFrame:
+        """Current movie versions, typed, staged once."""
         base = self._current_movies
         if base is None:
             base = current_movie_versions(self.feeds.movie_feed)
-        parsed = [parse_list(F.col(c), ELEMENT_FIELDS[c]).alias(f"_parsed_{c}") for c in MOVIE_LIST_COLUMNS]
-        return self._stage("current_movies", base.select("*", *parsed))
-
-    @cached_property
-    def current_movies(self) -> DataFrame:
-        return self._current_with_lists.select(
-            *[c for c in self._current_with_lists.columns if not c.startswith("_parsed_")])
+        return self._stage("current_movies", base)
 
     @cached_property
     def current_credits(self) -> DataFrame:
@@ -192,10 +188,35 @@ class Silver:
             return df.select(*[F.col(c).alias(new_col) if c == old_col else F.col(c) for c in df.columns])
         return rekey(df, old_col, key_map, map_old, map_new, new_col)
 
+    def _parsed_list(self, field: str) -> DataFrame:
+        """(movie_id_old, parsed list) for one list field, parsed once and staged on first use."""
+        cache = self.__dict__.setdefault("_parsed_lists", {})
+        if field not in cache:
+            if self.bundle_lists:
+                cache[field] = self._movie_list_bundle.select("movie_id_old", F.col(field).alias("parsed"))
+            else:
+                parsed = self.current_movies.select(F.col("id").alias("movie_id_old"),
+                                                    parse_list(F.col(field), ELEMENT_FIELDS[field]).alias("parsed"))
+                cache[field] = self._stage(f"parsed_{field}", parsed)
+        return cache[field]
+
+    @cached_property
+    def _movie_list_bundle(self) -> DataFrame:
+        """All five list fields parsed in one job, for builds that need every table."""
+        return self._stage("parsed_movie_lists", self.current_movies.select(
+            F.col("id").alias("movie_id_old"),
+            *[parse_list(F.col(c), ELEMENT_FIELDS[c]).alias(c) for c in MOVIE_LIST_COLUMNS]))
+
+    @cached_property
+    def _credit_list_bundle(self) -> DataFrame:
+        """Cast and crew parsed in one job, for builds that need every table."""
+        return self._stage("parsed_credit_lists", self._credits_of_current_movies.select(
+            F.col("movie_id").alias("movie_id_old"),
+            *[parse_list(F.col(c), ELEMENT_FIELDS[c]).alias(c) for c in ["cast", "crew"]]))
+
     def movie_elements(self, field: str) -> DataFrame:
         """(movie_id_old, element fields as text) for good ``field`` lists of current movies."""
-        return self._current_with_lists.select(F.col("id").alias("movie_id_old"),
-                                               F.inline(F.col(f"_parsed_{field}")))
+        return self._parsed_list(field).select("movie_id_old", F.inline(F.col("parsed")))
 
     def _id_name_elements(self, field: str) -> DataFrame:
         return (self.movie_elements(field)
@@ -267,26 +288,32 @@ class Silver:
 
     # ------------------------------------------------------------ credits
     @cached_property
-    def _credit_lists(self) -> DataFrame:
-        """Current credits of current movies with cast and crew parsed, staged in one job."""
+    def _credits_of_current_movies(self) -> DataFrame:
         ids = self.current_movies.select(F.col("id").alias("_mid"))
         cc = self.current_credits
-        of_movies = cc.join(ids, cc["movie_id"] == ids["_mid"], "left_semi")
-        return self._stage("credit_lists", of_movies.select(
-            F.col("movie_id").alias("movie_id_old"),
-            parse_list(F.col("cast"), ELEMENT_FIELDS["cast"]).alias("cast"),
-            parse_list(F.col("crew"), ELEMENT_FIELDS["crew"]).alias("crew")))
+        return cc.join(ids, cc["movie_id"] == ids["_mid"], "left_semi")
+
+    def _parsed_credits(self, field: str) -> DataFrame:
+        """(movie_id_old, parsed cast or crew list), parsed once and staged on first use."""
+        cache = self.__dict__.setdefault("_parsed_credit_lists", {})
+        if field not in cache and self.bundle_lists:
+            cache[field] = self._credit_list_bundle.select("movie_id_old", F.col(field).alias("parsed"))
+        if field not in cache:
+            parsed = self._credits_of_current_movies.select(
+                F.col("movie_id").alias("movie_id_old"), parse_list(F.col(field), ELEMENT_FIELDS[field]).alias("parsed"))
+            cache[field] = self._stage(f"parsed_{field}", parsed)
+        return cache[field]
 
     @cached_property
     def cast_elements(self) -> DataFrame:
-        el = self._credit_lists.select("movie_id_old", F.inline("cast"))
+        el = self._parsed_credits("cast").select("movie_id_old", F.inline("parsed"))
         return el.select("movie_id_old", json_integer(F.col("id")).alias("person"), "name",
                          json_integer(F.col("gender"), "int").alias("gender"), "character") \
             .where(F.col("person").isNotNull())
 
     @cached_property
     def crew_elements(self) -> DataFrame:
-        el = self._credit_lists.select("movie_id_old", F.inline("crew"))
+        el = self._parsed_credits("crew").select("movie_id_old", F.inline("parsed"))
         return el.select("movie_id_old", json_integer(F.col("id")).alias("person"), "name",
                          json_integer(F.col("gender"), "int").alias("gender"), "department", "job") \
             .where(F.col("person").isNotNull())

@@ -61,7 +61,7 @@ def materialize_silver(spark: SparkSession, feeds: Feeds, run_root: str, *,
     current = current or {}
     silver = Silver(spark, feeds, current_movies=current.get("current_movies"),
                     current_credits=current.get("current_credits"),
-                    stage_root=join_path(run_root, "staging"))
+                    stage_root=join_path(run_root, "staging"), bundle_lists=True)
     for name in SILVER_TABLES:
         silver.__dict__[name] = _write(getattr(silver, name), join_path(run_root, "silver", name))
     return {t: getattr(silver, t) for t in SILVER_TABLES}
