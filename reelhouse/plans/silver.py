@@ -492,3 +492,30 @@ class Silver:
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in SILVER_TABLES}
+
+
+# Reference SQL (DuckDB dialect) for the tables that need no JSON parsing.
+SILVER_LANGUAGES_SQL = "SELECT language_id, language_name, language_name_en FROM language_codes"
+
+# Follows each merge pair until an id that is no old id, or until the path revisits an id.
+MERGE_CHAIN_RESOLUTION_SQL = """
+WITH RECURSIVE edges AS (
+    SELECT old_id, min(new_id) AS new_id
+    FROM (SELECT DISTINCT old_id, new_id FROM company_merges) WHERE old_id <> new_id GROUP BY old_id
+), walk(start_id, cur, hops, path) AS (
+    SELECT old_id, new_id, 1, [old_id] FROM edges
+    UNION ALL
+    SELECT w.start_id, e.new_id, w.hops + 1, list_append(w.path, w.cur)
+    FROM walk w JOIN edges e ON w.cur = e.old_id
+    WHERE NOT list_contains(w.path, w.cur)
+), last_step AS (
+    SELECT start_id, arg_max(cur, hops) AS cur, max(hops) AS hops, arg_max(path, hops) AS path
+    FROM walk GROUP BY start_id
+)
+SELECT start_id AS old_id,
+       CASE WHEN list_contains(path, cur) THEN list_min(list_slice(path, list_position(path, cur), len(path)))
+            ELSE cur END AS final_id,
+       CASE WHEN list_contains(path, cur) THEN NULL ELSE CAST(hops AS INTEGER) END AS hops,
+       list_contains(path, cur) AS in_cycle
+FROM last_step
+"""

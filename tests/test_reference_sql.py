@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_root
 from reelhouse import jobs
-from reelhouse.plans import bronze, current, feed_checks
+from reelhouse.plans import bronze, current, feed_checks, silver
 
 CASES = [
     ("load_bronze_movies", jobs.load_bronze_movies, bronze.LOAD_BRONZE_MOVIES_SQL),
@@ -24,6 +24,8 @@ CASES = [
     ("movies_without_credits", jobs.movies_without_credits, feed_checks.MOVIES_WITHOUT_CREDITS_SQL),
     ("delivery_file_stats", jobs.delivery_file_stats, feed_checks.DELIVERY_FILE_STATS_SQL),
     ("arrival_day_counts", jobs.arrival_day_counts, feed_checks.ARRIVAL_DAY_COUNTS_SQL),
+    ("merge_chain_resolution", jobs.merge_chain_resolution, silver.MERGE_CHAIN_RESOLUTION_SQL),
+    ("silver_languages", jobs.silver_languages, silver.SILVER_LANGUAGES_SQL),
 ]
 
 
@@ -53,3 +55,14 @@ def test_job_equals_reference_sql(spark, folder_name, name, job, sql):
     expected = sorted(duck(folder, sql), key=repr)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_chain_sql_on_made_up_cycles(spark):
+    """The recursive SQL and the job agree on chains, a cycle, a tail into it and repeats."""
+    import model
+    pairs = [(1, 2), (2, 3), (10, 11), (11, 10), (12, 10), (20, 20), (30, 31), (30, 29), (40, 41), (40, 41)]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE company_merges (old_id BIGINT, new_id BIGINT, note VARCHAR)")
+    con.executemany("INSERT INTO company_merges VALUES (?, ?, NULL)", pairs)
+    got = {r[0]: (r[1], r[2], r[3]) for r in con.execute(silver.MERGE_CHAIN_RESOLUTION_SQL).fetchall()}
+    assert got == model.resolve_chains(pairs)
