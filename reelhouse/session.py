@@ -74,10 +74,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers.
 
     Jobs with pandas functions run them on the executors, which import this
-    package by name. When it is not installed there, a zip of it is written
-    to the shared work folder and added with ``addPyFile`` (the programmatic
-    form of ``spark-submit --py-files``), once per application.
+    package by name. A zip of it is written to the shared work folder through
+    the Hadoop file system API (so the folder may be local, HDFS or an object
+    store) and added with ``addPyFile``, the programmatic form of
+    ``spark-submit --py-files``, once per application.
     """
+    import io
     import zipfile
     from pathlib import Path
 
@@ -85,10 +87,16 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = Path(__file__).resolve().parent
-    folder = new_work_dir(spark, "pyfiles")
-    archive = os.path.join(local_path(folder), "reelhouse.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(package_dir.rglob("*.py")):
             zf.write(path, path.relative_to(package_dir.parent).as_posix())
-    spark.sparkContext.addPyFile(archive)
+    target = join_path(new_work_dir(spark, "pyfiles"), "reelhouse.zip")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hadoop_path, False)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
