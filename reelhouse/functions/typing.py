@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0*)?$"
 # Plain decimal numbers: optional minus, digits, optional fraction.
 DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Calendar dates in the one accepted layout.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Calendar dates in the one accepted layout, years 0001 to 9999 (year 0000 is no calendar year).
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def strip_spaces(c: Column) -> Column:

@@ -93,7 +93,8 @@ def _decimal_sql(col: str) -> str:
 
 
 def _date_sql(col: str) -> str:
-    return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({col} AS DATE) END"
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND substr({col}, 1, 4) <> '0000' "
+            f"THEN TRY_CAST({col} AS DATE) END")
 
 
 TYPED_MOVIE_COLUMNS_SQL = ", ".join([

@@ -134,3 +134,18 @@ def test_current_versions_laws(spark, odd_dir):
         .withColumn("title", F.lit("stale"))
     with_old = feeds.movie_feed.unionByName(older)
     assert {r["id"]: norm(r) for r in rows_of(current_movie_versions(with_old))} == base
+
+
+def test_typing_agrees_with_model_on_generated_text(spark):
+    rng = random.Random(20260109)
+    alphabet = ["0", "1", "7", "9", "-", ".", " ", "\t", "a", "e", "+", "/", ":"]
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 9))) for _ in range(3000)]
+    values += [f"{rng.randrange(0, 3000):04d}-{rng.randrange(0, 14):02d}-{rng.randrange(0, 33):02d}" for _ in range(2000)]
+    values += [str(rng.randrange(-10**20, 10**20)) + rng.choice(["", ".0", ".00", ".", ".5"]) for _ in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = df.select(whole_number(F.col("s"), "long").alias("l"), whole_number(F.col("s"), "int").alias("i"),
+                    decimal_number(F.col("s")).alias("d"), iso_date(F.col("s")).alias("t")).collect()
+    for v, r in zip(values, got):
+        assert (r["l"], r["i"], r["t"]) == (model.whole(v), model.whole(v, 32), model.iso_date(v)), v
+        expected = model.decimal(v)
+        assert r["d"] == expected or (r["d"] is not None and expected is not None and abs(r["d"] - expected) < 1e-9), v
