@@ -58,7 +58,10 @@ def parse_list(text: Column, fields: list[str]) -> Column:
     wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
     parsed = F.from_json(wrapped, wrapped_schema, STRICT_JSON_OPTIONS).getField("v")
     shaped = text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$")
-    ok = shaped & parsed.isNotNull() & ~F.exists(parsed, lambda e: e.isNull())
+    # The array reader tokenizes every value, including those the struct reader copies as
+    # text, so it also rejects malformed escapes and broken nested values.
+    tokenized = F.json_array_length(text).isNotNull()
+    ok = shaped & tokenized & parsed.isNotNull() & ~F.exists(parsed, lambda e: e.isNull())
     return F.when(ok, parsed)
 
 

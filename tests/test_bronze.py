@@ -149,3 +149,32 @@ def test_typing_agrees_with_model_on_generated_text(spark):
         assert (r["l"], r["i"], r["t"]) == (model.whole(v), model.whole(v, 32), model.iso_date(v)), v
         expected = model.decimal(v)
         assert r["d"] == expected or (r["d"] is not None and expected is not None and abs(r["d"] - expected) < 1e-9), v
+
+
+def _generated_list_texts(rng, count):
+    """Made-up list fields for the test: valid lists of flat objects with random damage."""
+    def element():
+        parts = []
+        for k in rng.sample(["id", "name", "x"], rng.randrange(0, 3)):
+            v = rng.choice(['1', '"7"', '"a b"', 'null', 'true', '1.5', '-3', '[1]', '{"q":1}', '"\\u00e9"', '""'])
+            parts.append(f'"{k}": {v}')
+        return "{" + ", ".join(parts) + "}"
+    damage = ["", " ", "\n", ",", "]", "}", "x", "'", "NaN", "[", "{", "null", '"', "\\", "\t", "0"]
+    values = []
+    for _ in range(count):
+        s = "[" + ", ".join(element() for _ in range(rng.randrange(0, 4))) + "]"
+        for _ in range(rng.randrange(0, 3)):
+            i = rng.randrange(0, len(s) + 1)
+            op = rng.random()
+            s = s[:i] + rng.choice(damage) + s[i:] if op < 0.4 else (s[:i] + s[i + 1:] if op < 0.7 else s[:i])
+        values.append(s)
+    return values
+
+
+def test_list_validation_agrees_with_python_json_on_damaged_text(spark):
+    values = _generated_list_texts(random.Random(7), 4000)
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    parsed = parse_list(F.col("t"), ["id", "name"])
+    got = [r[0] for r in df.select(is_bad_list(F.col("t"), parsed)).collect()]
+    mismatches = [v for v, bad in zip(values, got) if bad != (model.parse_list(v) == "BAD")]
+    assert mismatches == []
