@@ -6,9 +6,12 @@ element is an object; anything else is *bad*, contributes no elements and is
 reported to quarantine.
 
 The field is parsed once with the JVM JSON reader. Wrapping it as the value
-of an object (``{"v": <text>}``) makes the reader reject trailing text and a
-bare object, which it would otherwise accept at the top level. Single quotes,
-NaN, unquoted names and raw control characters are all refused.
+of an object (``{"v": <text>}``) makes the reader reject a bare object and
+most trailing text, which it would otherwise accept at the top level; the
+text wrapped as ``[<text>]`` must also tokenize as exactly one value, which
+rejects the remaining trailing text and malformed values the struct reader
+copies without checking. Single quotes, NaN, unquoted names and raw control
+characters are all refused.
 Element fields are read as text and typed afterwards, so ``"id": "4521"``
 and ``"id": 4521`` give the same id and extra keys are ignored.
 """
@@ -58,9 +61,11 @@ def parse_list(text: Column, fields: list[str]) -> Column:
     wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
     parsed = F.from_json(wrapped, wrapped_schema, STRICT_JSON_OPTIONS).getField("v")
     shaped = text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$")
-    # The array reader tokenizes every value, including those the struct reader copies as
-    # text, so it also rejects malformed escapes and broken nested values.
-    tokenized = F.json_array_length(text).isNotNull()
+    # The text wrapped as "[<text>]" must tokenize as exactly one value. The array reader
+    # checks every value, including those the struct reader copies as text (malformed
+    # escapes, broken nested values), and any text after the array (a "}" or "," that the
+    # object wrapper would accept) breaks it.
+    tokenized = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
     ok = shaped & tokenized & parsed.isNotNull() & ~F.exists(parsed, lambda e: e.isNull())
     return F.when(ok, parsed)
 

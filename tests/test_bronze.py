@@ -54,7 +54,9 @@ JSON_CASES = [None, "[]", '[{"id": 1, "name": "a"}]', '[{"id": "7"}]', '[{"id":1
               "[{'id': 1}]", '[{"id":1}] x', '[{"id":1}] ]', "[1,2]", '[{"id":1}, 3]', '[[{"id":1}]]',
               '{"id":1}', '[{"id":1},]', '[{"id": NaN}]', '[{"id": 01}]', ' [ {"id":1} ] ', "null", "[null]",
               '[{"id":1.5}]', '[{"id":true}]', "[{id:1}]", '[{"id":"tab\there"}]', '[{"a":{"b":[1]}}]',
-              '"text"', "", "  ", '[{"id":1}]}', '[{"id": 2, "id": 3}]']
+              '"text"', "", "  ", '[{"id":1}]}', '[{"id": 2, "id": 3}]',
+              '[]}, "w": [1]', '[{"id":1}], "w": [2]', '[1],[2]', '[{"a":1}] , {"b":2}]', '[{}]]',
+              '[{"id": "\\u009"}]', '[{"name": [1{]}]']
 
 
 def test_strict_json_lists(spark):
