@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 from conftest import read_pandas_rows
-import model
 from reelhouse.plans import feed_checks
 from reelhouse.plans.current import current_credit_versions, current_movie_versions
 from reelhouse.sources.feeds import read_feeds

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import warehouse
-from reelhouse.plans.silver import PRIMARY_KEYS, SILVER_TABLES, Silver
+from reelhouse.plans.silver import SILVER_TABLES, Silver
 from reelhouse.sources.feeds import Feeds, read_feeds
 
 SURROGATE_KEYS = {"movie_infos": "movie_id", "people": "people_id", "genres": "genre_id",
