@@ -44,7 +44,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _count_rows(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
+def count_rows(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
         F.lit(name).alias(name_col), "row_count") for name, df in frames.items()]
     return reduce(DataFrame.unionByName, parts)
@@ -72,7 +72,7 @@ def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return key_report(tables, PRIMARY_KEYS, FOREIGN_KEYS)
 
 
-def _raise_on_violations(report: DataFrame) -> None:
+def raise_on_violations(report: DataFrame) -> None:
     bad = [(r["check_name"], r["violations"]) for r in report.where(F.col("violations") > 0).collect()]
     if bad:
         raise KeyViolation(f"silver key checks failed: {bad}")
@@ -114,9 +114,9 @@ def build_silver(spark: SparkSession, feeds: Feeds, output_root: str, run_id: st
     run_id = run_id or new_run_id()
     run_root = join_path(output_root, "runs", run_id)
     tables = materialize_silver(spark, feeds, run_root, current=current)
-    _raise_on_violations(check_keys(tables))
+    raise_on_violations(check_keys(tables))
     publish(spark, output_root, "silver", run_id, join_path(run_root, "silver"))
-    return _count_rows(tables, "table_name")
+    return count_rows(tables, "table_name")
 
 
 def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame]) -> DataFrame:
@@ -127,7 +127,7 @@ def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame]) -> Data
         df = gold.VIEW_BUILDERS[name](silver)
         df.createOrReplaceTempView(name)
         views[name] = spark.table(name)
-    return _count_rows(views, "view_name")
+    return count_rows(views, "view_name")
 
 
 def rebuild_warehouse(spark: SparkSession, feeds: Feeds, output_root: str) -> DataFrame:
@@ -147,14 +147,14 @@ def rebuild_warehouse(spark: SparkSession, feeds: Feeds, output_root: str) -> Da
                                   join_path(run_root, "current", "credits")),
     }
     tables = materialize_silver(spark, feeds, run_root, current=current)
-    _raise_on_violations(check_keys(tables))
+    raise_on_violations(check_keys(tables))
     publish(spark, output_root, "silver", run_id, join_path(run_root, "silver"))
-    silver_manifest = _count_rows(tables, "table_name")
+    silver_manifest = count_rows(tables, "table_name")
     gold_manifest = build_gold(spark, read_silver(spark, published_path(spark, output_root, "silver")))
     parts = [
-        _count_rows(bronze, "table_name").select(F.lit("bronze").alias("layer"), "table_name", "row_count"),
-        _count_rows(quarantine, "table_name").select(F.lit("quarantine").alias("layer"), "table_name", "row_count"),
-        _count_rows(current, "table_name").select(F.lit("current").alias("layer"), "table_name", "row_count"),
+        count_rows(bronze, "table_name").select(F.lit("bronze").alias("layer"), "table_name", "row_count"),
+        count_rows(quarantine, "table_name").select(F.lit("quarantine").alias("layer"), "table_name", "row_count"),
+        count_rows(current, "table_name").select(F.lit("current").alias("layer"), "table_name", "row_count"),
         silver_manifest.select(F.lit("silver").alias("layer"), "table_name", "row_count"),
         gold_manifest.select(F.lit("gold").alias("layer"), F.col("view_name").alias("table_name"), "row_count"),
     ]
@@ -162,7 +162,7 @@ def rebuild_warehouse(spark: SparkSession, feeds: Feeds, output_root: str) -> Da
 
 
 def _table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
-    return _count_rows(tables, "table_name")
+    return count_rows(tables, "table_name")
 
 
 def cascade_delete_language(spark: SparkSession, tables: dict[str, DataFrame], code: str,
@@ -176,7 +176,7 @@ def cascade_delete_language(spark: SparkSession, tables: dict[str, DataFrame], c
     run_root = join_path(output_root, "runs", new_run_id(), "silver")
     written = {t: (_write(after[t], join_path(run_root, t)) if after[t] is not tables[t] else tables[t])
                for t in SILVER_TABLES}
-    _raise_on_violations(check_keys(written))
+    raise_on_violations(check_keys(written))
     before = _table_sizes(tables).withColumnRenamed("row_count", "rows_before")
     sizes = _table_sizes(written).withColumnRenamed("row_count", "rows_after")
     return before.join(sizes, "table_name").select("table_name", "rows_before", "rows_after")
@@ -195,7 +195,7 @@ def cascade_update_language(spark: SparkSession, tables: dict[str, DataFrame], o
     run_root = join_path(output_root, "runs", new_run_id(), "silver")
     written = {t: (_write(after[t], join_path(run_root, t)) if after[t] is not tables[t] else tables[t])
                for t in SILVER_TABLES}
-    _raise_on_violations(check_keys(written))
+    raise_on_violations(check_keys(written))
     parts = []
     for t in SILVER_TABLES:
         if after[t] is tables[t]:

@@ -97,4 +97,4 @@ def test_build_refuses_to_publish_broken_keys(spark, odd_dir):
     report = {r["check_name"]: r["violations"] for r in warehouse.check_keys(broken).collect()}
     assert report["pk:movie_cast"] == 2
     with pytest.raises(warehouse.KeyViolation):
-        warehouse._raise_on_violations(warehouse.check_keys(broken))
+        warehouse.raise_on_violations(warehouse.check_keys(broken))
