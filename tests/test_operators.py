@@ -131,3 +131,16 @@ def test_max_before_matches_brute_force(spark):
         earlier = [v2 for k2, t2, v2 in rows if k2 == k and t2 < t]
         expected.append((k, t, v, max(earlier) if earlier else None))
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 3])
+def test_extend_key_map_keeps_old_ids_and_appends_new_ones(spark, limit):
+    from reelhouse.operators.numbering import extend_key_map
+    first = spark.createDataFrame([(v,) for v in [50, 10, 30, 10, None]], "source_id long")
+    key_map = extend_key_map(None, first, "source_id", "surrogate_id", single_task_limit=limit)
+    assert sorted(tuple(r) for r in key_map.collect()) == [(10, 1), (30, 2), (50, 3)]
+    later = spark.createDataFrame([(v,) for v in [5, 30, 40, 60, 50, 5]], "source_id long")
+    extended = {r[0]: r[1] for r in extend_key_map(key_map, later, "source_id", "surrogate_id",
+                                                   single_task_limit=limit).collect()}
+    # Old ids never move; unseen ids (even smaller ones) get the next numbers in source-id order.
+    assert extended == {10: 1, 30: 2, 50: 3, 5: 4, 40: 5, 60: 6}
