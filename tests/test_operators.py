@@ -144,3 +144,15 @@ def test_extend_key_map_keeps_old_ids_and_appends_new_ones(spark, limit):
                                                    single_task_limit=limit).collect()}
     # Old ids never move; unseen ids (even smaller ones) get the next numbers in source-id order.
     assert extended == {10: 1, 30: 2, 50: 3, 5: 4, 40: 5, 60: 6}
+
+
+def test_rekey_fails_on_a_source_id_without_surrogate(spark):
+    from reelhouse.plans.silver import rekey
+    key_map = spark.createDataFrame([(12, 1), (14, 2), (10770, 3)], "old long, new long")
+    good = spark.createDataFrame([(12, "a"), (10770, "b"), (None, "c")], "src long, v string")
+    rekeyed = sorted((tuple(r) for r in rekey(good, "src", key_map, "old", "new", "id").collect()), key=repr)
+    assert rekeyed == sorted([(1, "a"), (3, "b"), (None, "c")], key=repr)
+    # Source id 2 exists only as a surrogate id; it must not be taken for a match.
+    bad = spark.createDataFrame([(2, "x")], "src long, v string")
+    with pytest.raises(Exception, match="no surrogate id"):
+        rekey(bad, "src", key_map, "old", "new", "id").collect()
