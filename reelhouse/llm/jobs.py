@@ -6,9 +6,12 @@ reads its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm.common import read_table
+from reelhouse.llm.token_counts import count_tokens
 from reelhouse.llm.url_filter import UrlRule, judge_urls
 
 URL_RULES = (
@@ -18,7 +21,19 @@ URL_RULES = (
     UrlRule("org", "/fr/", "allow"),
 )
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the URL rules on every page."""
     return judge_urls(spark, read_table(spark, folder, "pages"), URL_RULES)
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The token count of every document, and whether it exceeds a context of 4,096 tokens."""
+    return count_tokens(spark, read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
