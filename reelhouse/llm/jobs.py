@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm.common import read_table
+from reelhouse.llm.personal_data import find_personal_data, learn_patterns
+from reelhouse.llm.quality import judge_quality
 from reelhouse.llm.token_counts import count_tokens
+from reelhouse.llm.toxicity import learn_and_score
 from reelhouse.llm.url_filter import UrlRule, judge_urls
 
 URL_RULES = (
@@ -37,3 +40,19 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The token count of every document, and whether it exceeds a context of 4,096 tokens."""
     return count_tokens(spark, read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality figures of every document and whether it is kept."""
+    return judge_quality(spark, read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of four in five labelled documents."""
+    return learn_and_score(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The identifiers in every document, by the fixed rules and by patterns learned from all documents."""
+    docs = read_table(spark, folder, "documents")
+    return find_personal_data(spark, docs, learn_patterns(spark, docs))
