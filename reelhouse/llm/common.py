@@ -40,3 +40,13 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column whose value is worked out once per row.
+
+    The optimizer copies an expression into every place that uses it, also into
+    functions that run for each element of an array. It does not copy what
+    ``explode`` returns, here for an array of one.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))

@@ -49,7 +49,8 @@ class BloomLevel:
     seed: int
 
     def holds(self, key: Column) -> Column:
-        words = F.lit(list(self.words))
+        # One text literal keeps the plan small; Spark turns it into the array once, while planning.
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
         hit = F.lit(True)
         for i in range(self.hashes):
             bit = _bit_position(key, len(self.words), self.seed, i)
