@@ -11,6 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm.common import read_table
+from reelhouse.llm.decontaminate import find_benchmark_items
+from reelhouse.llm.line_dedup import remove_repeated_passages
+from reelhouse.llm.mixing import mix_sources, tempered_weights
 from reelhouse.llm.personal_data import find_personal_data, learn_patterns
 from reelhouse.llm.quality import judge_quality
 from reelhouse.llm.token_counts import count_tokens
@@ -56,3 +59,19 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The identifiers in every document, by the fixed rules and by patterns learned from all documents."""
     docs = read_table(spark, folder, "documents")
     return find_personal_data(spark, docs, learn_patterns(spark, docs))
+
+
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents interleaved so that sources appear in proportion to the square root of their size."""
+    docs = read_table(spark, folder, "documents")
+    return mix_sources(spark, docs, tempered_weights(docs))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how similar the passage is."""
+    return find_benchmark_items(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document has, and where they were."""
+    return remove_repeated_passages(spark, read_table(spark, folder, "documents"))
