@@ -14,6 +14,7 @@ from reelhouse.llm.common import read_table
 from reelhouse.llm.decontaminate import find_benchmark_items
 from reelhouse.llm.line_dedup import remove_repeated_passages
 from reelhouse.llm.mixing import mix_sources, tempered_weights
+from reelhouse.llm.near_duplicates import near_duplicate_groups
 from reelhouse.llm.personal_data import find_personal_data, learn_patterns
 from reelhouse.llm.quality import judge_quality
 from reelhouse.llm.token_counts import count_tokens
@@ -75,3 +76,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier document has, and where they were."""
     return remove_repeated_passages(spark, read_table(spark, folder, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, at 85 % of common four-word shingles."""
+    return near_duplicate_groups(spark, read_table(spark, folder, "documents"), size=4, percent=85)
