@@ -17,6 +17,7 @@ from reelhouse.llm.mixing import mix_sources, tempered_weights
 from reelhouse.llm.near_duplicates import near_duplicate_groups
 from reelhouse.llm.personal_data import find_personal_data, learn_patterns
 from reelhouse.llm.quality import judge_quality
+from reelhouse.llm.substring_dedup import remove_repeated_bytes
 from reelhouse.llm.token_counts import count_tokens
 from reelhouse.llm.toxicity import learn_and_score
 from reelhouse.llm.url_filter import UrlRule, judge_urls
@@ -81,3 +82,8 @@ def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataF
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, at 85 % of common four-word shingles."""
     return near_duplicate_groups(spark, read_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def remove_repeated_document_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return remove_repeated_bytes(spark, read_table(spark, folder, "documents"))

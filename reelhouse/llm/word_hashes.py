@@ -14,6 +14,8 @@ _GAP[[32, 9, 10, 11, 12, 13]] = True
 # A random number per byte value; A-Z have those of a-z.
 _VALUE = np.random.RandomState(20).randint(1, 1 << 62, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 _VALUE[65:91] = _VALUE[97:123]
+# The same with A-Z kept apart, for exact matches.
+_EXACT_VALUE = np.random.RandomState(21).randint(1, 1 << 62, 256, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
 
 
@@ -44,6 +46,13 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(sums))[starts])
 
 
+def window_hashes(data: np.ndarray, lengths: Sequence[int]) -> list[np.ndarray]:
+    """For each length, the hash of the bytes from every position that has so many left."""
+    sums = byte_sums(_EXACT_VALUE[data])
+    places = np.arange(len(data))
+    return [stretch_hashes(sums, places[:max(len(data) - n + 1, 0)], places[:max(len(data) - n + 1, 0)] + n) for n in lengths]
+
+
 def hash_words(texts: Sequence[str]) -> list[np.ndarray]:
     """The hashes of each text's words, which white space separates; A-Z count as lower case."""
     coded = [text.encode("utf-8", "surrogatepass") for text in texts]
