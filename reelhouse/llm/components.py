@@ -18,6 +18,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """
     links = saved(spark, edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a != b").distinct(), "links")
+    before = _fingerprint(links)
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -27,10 +28,11 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         smaller = larger.join(least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                                  F.col("least").alias("b"))
         turned = saved(spark, smaller.where("a != b").distinct(), "links")
-        if _fingerprint(turned) == _fingerprint(links):
+        after = _fingerprint(turned)
+        if after == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        links = turned
+        links, before = turned, after
 
 
 def _fingerprint(links: DataFrame) -> tuple:

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import saved, texts_of
@@ -30,6 +30,8 @@ from reelhouse.session import ship_package
 
 # Shingles are counted in so many bins to tell common ones; the order needs no exact counts to be valid.
 BIN_BITS = 20
+# Bits of a set's sketch, each the parity of the number of shingles that fall on it.
+SKETCH_BITS = 512
 
 
 def _sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
@@ -40,22 +42,21 @@ def _sets(texts: pd.Series, size: int) -> Iterator[np.ndarray]:
 
 
 def _commonness(spark: SparkSession, texts: DataFrame, size: int) -> np.ndarray:
-    """Per bin of shingles, how often it occurs: 0 for up to twice the average, then one more for every doubling."""
+    """Per bin of shingles, how common it is: 0, or the logarithm of how often tasks met it that found it common."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << BIN_BITS, dtype=np.int64)
         for frame in batches:
             for shingles in _sets(frame["text"], size):
                 np.add.at(total, _bin_of(shingles), 1)
-        bins = np.flatnonzero(total)
+        bins = np.flatnonzero(total > 2 * total.mean() + 1)  # the others are not common here
         yield pd.DataFrame({"bin": bins, "n": total[bins]})
 
     counts = saved(spark, texts.select("text").mapInPandas(count, "bin int, n long")
                    .groupBy("bin").agg(F.sum("n").alias("n")), "bins")
-    average = max((counts.agg(F.sum("n")).first()[0] or 0) / (1 << BIN_BITS), 1)
-    common = counts.where(F.col("n") > 2 * average).toPandas()
+    common = counts.toPandas()
     levels = np.zeros(1 << BIN_BITS, dtype=np.uint8)
-    levels[common["bin"].to_numpy(dtype=np.int64)] = np.log2(common["n"].to_numpy(dtype=float) / average).astype(np.uint8)
+    levels[common["bin"].to_numpy(dtype=np.int64)] = 1 + np.log2(common["n"].to_numpy(dtype=float)).astype(np.uint8)
     return levels
 
 
@@ -63,6 +64,11 @@ def _bin_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BIN_BITS)).astype(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefixes(levels: Broadcast, size: int, percent: int):
     def list_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Per text the size of its set, two hashes of the whole set, and the prefix in the fixed order."""
@@ -73,9 +79,10 @@ def _prefixes(levels: Broadcast, size: int, percent: int):
                 level = levels.value[_bin_of(shingles)]
                 order = np.argsort(level, kind="stable")[:n - -(-n * percent // 100) + 1] if n else []
                 rows.append((n, int(np.bitwise_xor.reduce(shingles).view(np.int64)) if n else 0,
-                             int(shingles.sum(dtype=np.uint64).view(np.int64)) if n else 0, shingles[order].view(np.int64)))
+                             int(shingles.sum(dtype=np.uint64).view(np.int64)) if n else 0, _sketch(shingles),
+                             shingles[order].view(np.int64)))
             yield pd.concat([frame[["doc_id"]], pd.DataFrame(
-                rows, columns=["n", "key_a", "key_b", "prefix"], index=frame.index)], axis=1)
+                rows, columns=["n", "key_a", "key_b", "sketch", "prefix"], index=frame.index)], axis=1)
     return list_prefixes
 
 
@@ -113,9 +120,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, *, size: int = 5
     texts = texts_of(docs)
     levels = spark.sparkContext.broadcast(_commonness(spark, texts, size))
     rows = saved(spark, texts.mapInPandas(_prefixes(levels, size, percent),
-                                          "doc_id long, n int, key_a long, key_b long, prefix array<long>"), "prefixes")
+                                          "doc_id long, n int, key_a long, key_b long, "
+                                          "sketch array<long>, prefix array<long>"), "prefixes")
     nodes = saved(spark, rows.where("n > 0 and doc_id is not null").groupBy("key_a", "key_b", "n")
-                  .agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix")), "nodes")
+                  .agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix")), "nodes")
     links = _links(spark, texts, nodes, size, percent)
     component = connected_components(spark, links)
     of_set = nodes.join(component, "node", "left").select("key_a", "key_b", "n", F.coalesce("component", "node").alias("component"))
@@ -128,7 +136,11 @@ def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int, p
     members = saved(spark, nodes.select("node", F.xxhash64("prefix", "n").alias("group")), "members")
     groups = nodes.groupBy(F.xxhash64("prefix", "n").alias("group")).agg(
         F.min("node").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    places = saved(spark, groups.select("group", "head", "n", F.posexplode("prefix").alias("place", "shingle")), "groups")
+    # A shingle that only one group has pairs nothing. Neighbours in the sorted order tell.
+    by_shingle = Window.partitionBy("shingle").orderBy("group")
+    places = (groups.select("group", "head", "n", F.posexplode("prefix").alias("place", "shingle"))
+              .withColumns({"before": F.lag("group").over(by_shingle), "after": F.lead("group").over(by_shingle)}))
+    places = saved(spark, places.where("before is not null or after is not null").drop("before", "after"), "groups")
 
     # First every group against three groups of each of its shingles, and every member against the head of its group.
     def pick(seed: int) -> Column:
@@ -139,7 +151,7 @@ def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int, p
     to_centres = (places.join(centres, "shingle").where((F.col("group") != F.col("other")) & _may_be_similar(percent))
                   .select(F.col("head").alias("a"), "b"))
     to_heads = members.join(groups.select("group", F.col("head").alias("b")), "group").where("node != b").select(F.col("node").alias("a"), "b")
-    first = _verified(spark, texts, to_centres.union(to_heads), size, percent)
+    first = _verified(spark, texts, nodes, to_centres.union(to_heads), size, percent)
 
     # Then all groups that share a shingle of their prefixes, unless both lie in one component already.
     component = connected_components(spark, first)
@@ -155,13 +167,22 @@ def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int, p
     expanded = (pairs.join(placed.select("group", F.col("node").alias("a"), "component"), "group")
                 .join(placed.select(F.col("group").alias("other"), F.col("node").alias("b"), F.col("component").alias("c")), "other")
                 .where("component != c and a != b").select("a", "b"))
-    return first.union(_verified(spark, texts, expanded, size, percent))
+    return first.union(_verified(spark, texts, nodes, expanded, size, percent))
 
 
-def _verified(spark: SparkSession, texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of the candidate pairs ``a``, ``b``, those whose whole sets are similar."""
-    pairs = saved(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _verified(spark: SparkSession, texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Of the candidate pairs ``a``, ``b``, those whose whole sets are similar.
+
+    Two sets differ in at least as many shingles as their sketches in bits. That
+    settles most pairs before any whole set is looked at.
+    """
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sketched = (pairs.join(nodes.select(F.col("node").alias("a"), "n", "sketch"), "a")
+                .join(nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("other")), "b"))
+    apart = F.aggregate(F.zip_with("sketch", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, k: total + k)
+    close = similar_enough((F.col("n") + F.col("m") - apart) / 2, F.col("n"), F.col("m"), percent)
+    pairs = saved(spark, sketched.where(close).select("a", "b").distinct(), "pairs")
+    needed = saved(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
     sets = saved(spark, texts.join(needed, "doc_id", "left_semi").mapInPandas(_set_lister(size), "node long, shingles array<long>"), "sets")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
