@@ -44,7 +44,9 @@ ELEMENT_FIELDS = {
     "crew": ["id", "name", "gender", "department", "job"],
 }
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+# A quoted id or gender that begins with a minus is text and no number; bare ones are JSON integers.
+_QUOTED_MINUS = r'("(?:id|gender)"\s*:\s*")-'
 
 
 def element_schema(fields: list[str]) -> T.StructType:
@@ -58,7 +60,8 @@ def parse_list(text: Column, fields: list[str]) -> Column:
     the same text to tell the two apart.
     """
     wrapped_schema = T.StructType([T.StructField("v", T.ArrayType(element_schema(fields)))])
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    marked = F.when(text.contains('"-'), F.regexp_replace(text, _QUOTED_MINUS, "$1 -")).otherwise(text)
+    wrapped = F.concat(F.lit('{"v":'), marked, F.lit("}"))
     parsed = F.from_json(wrapped, wrapped_schema, STRICT_JSON_OPTIONS).getField("v")
     shaped = text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$")
     # The text wrapped as "[<text>]" must tokenize as exactly one value. The array reader

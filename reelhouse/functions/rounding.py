@@ -7,11 +7,13 @@ average is ever rounded.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept when a rating is summed exactly.
-RATING_SCALE = 6
+# Decimal places of an exact sum of ratings: as many as the shortest form of a double from 0.1 on can have.
+RATING_SCALE = 17
 
 
 def _round_half_away(numerator: Column, denominator: Column) -> Column:
@@ -42,13 +44,16 @@ def rounded_ratio(total: Column, count: Column) -> Column:
 def rounded_rating_mean(c: Column, places: int = 2) -> Column:
     """Aggregate: mean of non-NULL doubles at their shortest decimal form, rounded half up.
 
-    Each value is summed as an exact decimal with ``RATING_SCALE`` places and
-    the mean is rounded at ``places`` with integer arithmetic.
+    Values are summed as exact decimals and the mean is rounded at ``places``
+    with integer arithmetic. A group with a value too large for that gets the
+    rounded floating-point mean.
     """
-    scaled = (c.cast(f"decimal(30,{RATING_SCALE})") * F.lit(10 ** RATING_SCALE)).cast("decimal(38,0)")
-    unit = 10 ** (RATING_SCALE - places)
-    rounded = _round_half_away(F.sum(scaled), F.count(c) * F.lit(unit))
-    return rounded.cast("double") / F.lit(float(10 ** places))
+    exact = c.try_cast(f"decimal(38,{RATING_SCALE})")
+    scaled = (exact * F.lit(Decimal(10 ** RATING_SCALE))).cast("decimal(38,0)")
+    unit = F.lit(Decimal(10 ** (RATING_SCALE - places)))
+    rounded = _round_half_away(F.try_sum(scaled), F.count(c).cast("decimal(20,0)") * unit)
+    return (F.when(F.count(exact) == F.count(c), rounded.cast("double") / F.lit(float(10 ** places)))
+            .otherwise(F.round(F.avg(c), places)))
 
 
 def span_years(first: Column, last: Column) -> Column:

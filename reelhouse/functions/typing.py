@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers: optional minus, digits, optionally a dot followed only by zeros.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0*)?$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0*)?\z"
 # Plain decimal numbers: optional minus, digits, optional fraction.
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Calendar dates in the one accepted layout, years 0001 to 9999 (year 0000 is no calendar year).
-ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_spaces(c: Column) -> Column:

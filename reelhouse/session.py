@@ -36,14 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach; it is read from the session. Only when it is unset (a local
-    session, as in tests) a fresh local folder is taken and registered.
+    reach; it is read from the session. A local session without it, as in
+    tests, gets a fresh local folder; on a cluster that is an error, since
+    executors would write to their own disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="reelhouse-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -8,10 +8,7 @@ ROOT = Path(__file__).resolve().parent.parent
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (and the small ``odd`` copy)."""
-    return os.environ["TEST_DATA_DIR"]
+from feed_tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -37,12 +34,3 @@ def odd_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.01")
-
-
-def rows_of(df):
-    return [r.asDict(recursive=True) for r in df.collect()]
-
-
-def read_pandas_rows(folder, table):
-    import pyarrow.parquet as pq
-    return pq.read_table(os.path.join(folder, f"{table}.parquet")).to_pylist()

@@ -3,7 +3,7 @@
 import unicodedata
 from collections import defaultdict
 
-from conftest import read_pandas_rows
+from feed_tables import read_pandas_rows
 import model
 
 

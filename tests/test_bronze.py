@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import read_pandas_rows, rows_of
+from feed_tables import read_pandas_rows, rows_of
 import model
 from reelhouse.functions.json_lists import ELEMENT_FIELDS, is_bad_list, parse_list
 from reelhouse.functions.typing import decimal_number, iso_date, whole_number
@@ -74,7 +74,7 @@ def test_strict_json_lists(spark):
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.1"])
 def test_list_validation_matches_python_json(spark, folder_name):
     import os
-    from conftest import data_root
+    from feed_tables import data_root
     folder = os.path.join(data_root(), folder_name)
     feeds = read_feeds(spark, folder)
     got = {(r["table_name"], r["record_id"], naive(r["updated_at"]), r["source_file"], r["field"])

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from conftest import read_pandas_rows
+from feed_tables import read_pandas_rows
 from reelhouse.plans import feed_checks
 from reelhouse.plans.current import current_credit_versions, current_movie_versions
 from reelhouse.sources.feeds import read_feeds

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from feed_tables import rows_of
 import model
 from reelhouse.functions.rounding import rounded_mean, rounded_rating_mean, span_years
 from reelhouse.plans import gold

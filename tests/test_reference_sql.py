@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_root
+from feed_tables import data_root
 from reelhouse import jobs
 from reelhouse.plans import bronze, current, feed_checks, silver
 

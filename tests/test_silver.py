@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import rows_of
+from feed_tables import rows_of
 import model
 from reelhouse.plans.silver import Silver
 from reelhouse.sources.feeds import read_feeds
