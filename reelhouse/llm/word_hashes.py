@@ -46,11 +46,9 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(sums))[starts])
 
 
-def window_hashes(data: np.ndarray, lengths: Sequence[int]) -> list[np.ndarray]:
-    """For each length, the hash of the bytes from every position that has so many left."""
-    sums = byte_sums(_EXACT_VALUE[data])
-    places = np.arange(len(data))
-    return [stretch_hashes(sums, places[:max(len(data) - n + 1, 0)], places[:max(len(data) - n + 1, 0)] + n) for n in lengths]
+def exact_sums(data: np.ndarray) -> np.ndarray:
+    """``byte_sums`` of text in which A-Z and a-z differ."""
+    return byte_sums(_EXACT_VALUE[data])
 
 
 def hash_words(texts: Sequence[str]) -> list[np.ndarray]:
@@ -76,12 +74,12 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(mixed(total))
 
 
-def chunks(texts: Sequence[str]) -> Iterator[slice]:
-    """Slices of texts with about CHUNK_BYTES characters together."""
+def chunks(texts: Sequence[str], characters: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of texts with about so many characters together."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= CHUNK_BYTES:
+        if size >= characters:
             yield slice(start, i + 1)
             start, size = i + 1, 0
     if start < len(texts):

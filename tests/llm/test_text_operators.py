@@ -73,6 +73,34 @@ def test_repeated_bytes_equal_brute_force(spark, stored):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["kept_sha256"]) for r in found} == want
 
 
+def test_repeated_bytes_of_overlapping_passages(spark, tmp_path):
+    """Documents cut at any byte from the same few passages, some of one repeated character, with equal and missing ids."""
+    from reelhouse.llm.substring_dedup import remove_repeated_bytes
+    draw = random.Random(8)
+    passages = [prose(s, 60) for s in range(20, 26)] + ["é" * 300, "ab" * 200]
+    rows = []
+    for i in range(90):
+        parts = []
+        for _ in range(draw.randint(1, 4)):
+            passage = draw.choice(passages)
+            at = draw.randrange(len(passage))
+            parts.append(passage[at:at + draw.randint(1, 200)])
+        rows.append((None if i % 40 == 7 else i // 2 if i % 10 == 0 else i, draw.choice(["", "|", str(i)]).join(parts)))
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    first, want = {}, []
+    for i, text in rows:
+        data = text.encode()
+        for p in range(len(data) - 49):
+            first[data[p:p + 50]] = min(first.get(data[p:p + 50], 2**63 - 1), 2**63 - 1 if i is None else i)
+    for i, text in rows:
+        data = text.encode()
+        gone = {q for p in range(len(data) - 49) if first[data[p:p + 50]] < (2**63 - 1 if i is None else i) for q in range(p, p + 50)}
+        spans = sum(q - 1 not in gone for q in gone)
+        want.append((i, len(data), len(gone), spans, hashlib.sha256(bytes(x for q, x in enumerate(data) if q not in gone)).hexdigest()))
+    found = [tuple(r) for r in remove_repeated_bytes(spark, spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+
+
 def test_repeated_passages_go_and_spans_lead_back(spark, stored):
     from reelhouse.llm.line_dedup import remove_repeated_passages
     found = {r["doc_id"]: r for r in remove_repeated_passages(spark, spark.read.parquet(f"{stored}/documents.parquet")).collect()}
