@@ -164,10 +164,13 @@ def approx_distinct_people_per_year(silver: Silver) -> DataFrame:
     """HyperLogLog++ estimate of distinct credited people per release year; movie counts exact."""
     credits = silver.movie_cast.select("movie_id", "people_id").unionByName(
         silver.movie_crew.select("movie_id", "people_id"))
-    rows = credits.join(dated_movies(silver), "movie_id")
-    return rows.groupBy(F.col("release_year").cast("int").alias("release_year")).agg(
-        F.approx_count_distinct("people_id", PEOPLE_SKETCH_RSD).cast("double").alias("people_estimate"),
+    dated = dated_movies(silver).select("movie_id", F.col("release_year").cast("int").alias("release_year"))
+    # Two aggregates: next to an exact distinct count, Spark would keep one sketch per movie.
+    people = credits.join(dated, "movie_id").groupBy("release_year").agg(
+        F.approx_count_distinct("people_id", PEOPLE_SKETCH_RSD).cast("double").alias("people_estimate"))
+    movies = dated.join(credits, "movie_id", "left_semi").groupBy("release_year").agg(
         F.count_distinct("movie_id").cast("long").alias("movie_count"))
+    return people.join(movies, "release_year")
 
 
 def approx_budget_quantiles_per_year(silver: Silver) -> DataFrame:

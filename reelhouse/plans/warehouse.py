@@ -119,15 +119,26 @@ def build_silver(spark: SparkSession, feeds: Feeds, output_root: str, run_id: st
     return count_rows(tables, "table_name")
 
 
-def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame]) -> DataFrame:
-    """Register the seven gold views by name; return (view_name, row_count)."""
+def register_gold(spark: SparkSession, silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Register the seven gold views by name in this session."""
     silver = SilverTables(silver_tables)
-    views = {}
     for name in gold.GOLD_VIEWS:
-        df = gold.VIEW_BUILDERS[name](silver)
-        df.createOrReplaceTempView(name)
-        views[name] = spark.table(name)
-    return count_rows(views, "view_name")
+        gold.VIEW_BUILDERS[name](silver).createOrReplaceTempView(name)
+    return {name: spark.table(name) for name in gold.GOLD_VIEWS}
+
+
+def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame]) -> DataFrame:
+    """Register the seven gold views by name; return (view_name, row_count)."""
+    return count_rows(register_gold(spark, silver_tables), "view_name")
+
+
+def open_warehouse(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
+    """The gold views over the silver layer published last, registered by name.
+
+    Any later session can call this on the output folder of an earlier build;
+    nothing is rebuilt.
+    """
+    return register_gold(spark, read_silver(spark, published_path(spark, output_root, "silver")))
 
 
 def rebuild_warehouse(spark: SparkSession, feeds: Feeds, output_root: str) -> DataFrame:

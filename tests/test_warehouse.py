@@ -98,3 +98,29 @@ def test_build_refuses_to_publish_broken_keys(spark, odd_dir):
     assert report["pk:movie_cast"] == 2
     with pytest.raises(warehouse.KeyViolation):
         warehouse.raise_on_violations(warehouse.check_keys(broken))
+
+
+def test_a_later_session_opens_the_published_gold_views(spark, built):
+    root = tempfile.mkdtemp(prefix="published-")
+    for name, table in built.items():
+        table.write.parquet(f"{root}/silver/{name}")
+    warehouse.publish(spark, root, "silver", "first", f"{root}/silver")
+    later = spark.newSession()
+    views = warehouse.open_warehouse(later, root)
+    assert len(views) == 7
+    expected = warehouse.gold.VIEW_BUILDERS["yearly_summary"](warehouse.SilverTables(built))
+    assert canon(later.sql("SELECT * FROM yearly_summary")) == canon(expected)
+
+
+def test_people_per_year_are_estimated_over_all_credits(built):
+    from reelhouse.plans.analytics import approx_distinct_people_per_year
+    years = {r["movie_id"]: r["release_date"].year for r in built["movie_infos"].where("release_date is not null").collect()}
+    people, movies = {}, {}
+    for table in ("movie_cast", "movie_crew"):
+        for r in built[table].select("movie_id", "people_id").collect():
+            if r["movie_id"] in years:
+                people.setdefault(years[r["movie_id"]], set()).add(r["people_id"])
+                movies.setdefault(years[r["movie_id"]], set()).add(r["movie_id"])
+    got = {r["release_year"]: r for r in approx_distinct_people_per_year(warehouse.SilverTables(built)).collect()}
+    assert {y: r["movie_count"] for y, r in got.items()} == {y: len(m) for y, m in movies.items()}
+    assert all(abs(got[y]["people_estimate"] - len(p)) <= max(1, 0.1 * len(p)) for y, p in people.items())
