@@ -5,8 +5,8 @@ Positions get a rank for the string that starts there; Spark sorts the ranks, a
 position whose rank is unique is done, and the others are ranked again by a
 longer string, until the length of 50 bytes is settled.
 
-In the first turn one position stands for its neighbourhood: of the 26 strings
-of 25 bytes inside a 50-byte string, the one with the least hash. Equal 50-byte
+In the first turn one position stands for its neighbourhood: of the 33 strings
+of 18 bytes inside a 50-byte string, the one with the least hash. Equal 50-byte
 strings have the same one wherever they stand, so nothing is missed. Neighbouring
 50-byte strings mostly share their representative and form a run, which is
 sorted as one row: by the representative and then by the bytes of the whole run.
@@ -36,6 +36,8 @@ from reelhouse.session import ship_package
 BATCH_CHARACTERS = 16 << 20
 # Longer runs, as in texts that repeat one character, are cut for the second turn.
 LONGEST_PIECE = 64
+# The first turn ranks strings of this part of the length. Shorter ones make fewer runs, of which more go to the second turn.
+FIRST_PART = 0.36
 RUNS = "rank long, whole long, start int, stop int, known boolean, row long, doc long"
 
 
@@ -57,10 +59,10 @@ def _runs(text: str, length: int) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(_bytes_of(text), dtype=np.uint8)
     if len(data) < length:
         return (np.zeros(0, dtype=np.uint64),) * 2 + (np.zeros(0, dtype=np.int64),) * 2
-    half = length // 2
+    short = max(1, round(length * FIRST_PART))
     sums = exact_sums(data)
-    places = np.arange(len(data) - half + 1)
-    ranks = _representatives(stretch_hashes(sums, places, places + half), length - half + 1)
+    places = np.arange(len(data) - short + 1)
+    ranks = _representatives(stretch_hashes(sums, places, places + short), length - short + 1)
     starts = np.flatnonzero(np.concatenate([[True], ranks[1:] != ranks[:-1]]))
     stops = np.append(starts[1:], len(ranks))
     return ranks[starts], stretch_hashes(sums, starts, stops + length - 1), starts, stops
