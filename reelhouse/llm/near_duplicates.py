@@ -8,9 +8,10 @@ stand in a prefix.
 Documents with equal sets count as one. Of the others, those with the same
 prefix and size form a group, and groups are joined on the shingles of their
 prefixes. Candidates are compared exactly. In a large family of near copies
-nearly all documents link to the same few, so every group is first compared with
-three groups of each shingle; after that, only groups that are not yet in the
-same component need to be paired.
+nearly all documents link to the text that they were made from. It has few
+shingles of its own, so every group is first compared with the groups of each
+shingle whose texts are the most common; after that, only groups that are not
+yet in the same component need to be paired.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from reelhouse.session import ship_package
 
 # Shingles are counted in so many bins to tell common ones; the order needs no exact counts to be valid.
 BIN_BITS = 20
-# Bits of a set's sketch, each the parity of the number of shingles that fall on it.
+# Least number of bits in a set's sketch. Large sets have one bit for each shingle, or up to twice as many.
 SKETCH_BITS = 512
 
 
@@ -65,24 +66,34 @@ def _bin_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """Each bit is the parity of the number of shingles that fall on it."""
+    bits = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else SKETCH_BITS
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _folded(sketch: Column, length: Column) -> Column:
+    """The sketch that the same set has with fewer bits."""
+    def part(i: Column) -> Column:
+        return F.aggregate(F.sequence(i, F.size(sketch), length), F.lit(0).cast("long"),
+                           lambda value, j: value.bitwiseXOR(F.element_at(sketch, j)))
+    return F.when(F.size(sketch) == length, sketch).otherwise(F.transform(F.sequence(F.lit(1), length), part))
+
+
 def _prefixes(levels: Broadcast, size: int, percent: int):
     def list_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per text the size of its set, two hashes of the whole set, and the prefix in the fixed order."""
+        """Per text the size of its set, how common its shingles are, two hashes of the whole set, and the prefix in the fixed order."""
         for frame in batches:
             rows = []
             for shingles in _sets(frame["text"], size):
                 n = len(shingles)
                 level = levels.value[_bin_of(shingles)]
                 order = np.argsort(level, kind="stable")[:n - -(-n * percent // 100) + 1] if n else []
-                rows.append((n, int(np.bitwise_xor.reduce(shingles).view(np.int64)) if n else 0,
+                rows.append((n, int(16 * level.mean()) if n else 0, int(np.bitwise_xor.reduce(shingles).view(np.int64)) if n else 0,
                              int(shingles.sum(dtype=np.uint64).view(np.int64)) if n else 0, _sketch(shingles),
                              shingles[order].view(np.int64)))
             yield pd.concat([frame[["doc_id"]], pd.DataFrame(
-                rows, columns=["n", "key_a", "key_b", "sketch", "prefix"], index=frame.index)], axis=1)
+                rows, columns=["n", "fame", "key_a", "key_b", "sketch", "prefix"], index=frame.index)], axis=1)
     return list_prefixes
 
 
@@ -120,10 +131,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, *, size: int = 5
     texts = texts_of(docs)
     levels = spark.sparkContext.broadcast(_commonness(spark, texts, size))
     rows = saved(spark, texts.mapInPandas(_prefixes(levels, size, percent),
-                                          "doc_id long, n int, key_a long, key_b long, "
+                                          "doc_id long, n int, fame int, key_a long, key_b long, "
                                           "sketch array<long>, prefix array<long>"), "prefixes")
     nodes = saved(spark, rows.where("n > 0 and doc_id is not null").groupBy("key_a", "key_b", "n")
-                  .agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix")), "nodes")
+                  .agg(F.min("doc_id").alias("node"), F.first("fame").alias("fame"), F.first("sketch").alias("sketch"),
+                       F.first("prefix").alias("prefix")), "nodes")
     links = _links(spark, texts, nodes, size, percent)
     component = connected_components(spark, links)
     of_set = nodes.join(component, "node", "left").select("key_a", "key_b", "n", F.coalesce("component", "node").alias("component"))
@@ -133,24 +145,30 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, *, size: int = 5
 
 
 def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    members = saved(spark, nodes.select("node", F.xxhash64("prefix", "n").alias("group")), "members")
-    groups = nodes.groupBy(F.xxhash64("prefix", "n").alias("group")).agg(
-        F.min("node").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    # A group goes by its smallest node.
+    key = F.xxhash64("prefix", "n").alias("key")
+    heads = nodes.select(key, "node").groupBy("key").agg(F.min("node").alias("group"))
+    members = saved(spark, nodes.select(key, "node").join(heads, "key").select("node", "group"), "members")
+    groups = nodes.groupBy(key).agg(F.min("node").alias("group"), F.first("n").alias("n"), F.first("fame").alias("fame"),
+                                    F.first("prefix").alias("prefix"))
     # A shingle that only one group has pairs nothing. Neighbours in the sorted order tell.
     by_shingle = Window.partitionBy("shingle").orderBy("group")
-    places = (groups.select("group", "head", "n", F.posexplode("prefix").alias("place", "shingle"))
+    places = (groups.select("group", "n", "fame", F.posexplode("prefix").alias("place", "shingle"))
               .withColumns({"before": F.lag("group").over(by_shingle), "after": F.lead("group").over(by_shingle)}))
     places = saved(spark, places.where("before is not null or after is not null").drop("before", "after"), "groups")
 
     # First every group against three groups of each of its shingles, and every member against the head of its group.
-    def pick(seed: int) -> Column:
-        return F.min(F.struct(F.xxhash64("group", F.lit(seed)), F.col("group").alias("other"), F.col("head").alias("b"),
-                              F.col("n").alias("m"), F.col("place").alias("other_place")))
-    centres = (places.groupBy("shingle").agg(F.count("*").alias("used"), F.array(*[pick(s) for s in range(3)]).alias("centres"))
-               .where("used > 1").select("shingle", F.explode(F.array_distinct("centres")).alias("c")).select("shingle", "c.*"))
+    def pick(*order: Column) -> Column:
+        return F.min(F.struct(*order, F.col("group").alias("other"), F.col("n").alias("m"), F.col("place").alias("other_place")))
+
+    def drawn(seed: int) -> Column:
+        return F.xxhash64("group", F.lit(seed))
+    centres = (places.groupBy("shingle").agg(pick(-F.col("fame"), drawn(0)).alias("x"), pick(drawn(1)).alias("y"), pick(drawn(2)).alias("z"))
+               .select("shingle", F.explode(F.array_distinct(F.array(*[
+                   F.struct(f"{c}.other", f"{c}.m", f"{c}.other_place") for c in "xyz"]))).alias("c")).select("shingle", "c.*"))
     to_centres = (places.join(centres, "shingle").where((F.col("group") != F.col("other")) & _may_be_similar(percent))
-                  .select(F.col("head").alias("a"), "b"))
-    to_heads = members.join(groups.select("group", F.col("head").alias("b")), "group").where("node != b").select(F.col("node").alias("a"), "b")
+                  .select(F.col("group").alias("a"), F.col("other").alias("b")))
+    to_heads = members.where("node != group").select(F.col("node").alias("a"), F.col("group").alias("b"))
     first = _verified(spark, texts, nodes, to_centres.union(to_heads), size, percent)
 
     # Then all groups that share a shingle of their prefixes, unless both lie in one component already.
@@ -158,7 +176,7 @@ def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int, p
     placed = saved(spark, members.join(component, "node", "left")
                    .select("node", "group", F.coalesce("component", "node").alias("component")), "placed")
     spread = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = places.join(spread, "group")
+    left = places.drop("fame").join(spread, "group")
     right = left.select("shingle", F.col("group").alias("other"), F.col("n").alias("m"), F.col("place").alias("other_place"),
                         F.col("low").alias("other_low"), F.col("high").alias("other_high"))
     apart = (F.col("low") != F.col("other_high")) | (F.col("high") != F.col("other_low"))
@@ -179,7 +197,9 @@ def _verified(spark: SparkSession, texts: DataFrame, nodes: DataFrame, pairs: Da
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     sketched = (pairs.join(nodes.select(F.col("node").alias("a"), "n", "sketch"), "a")
                 .join(nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("other")), "b"))
-    apart = F.aggregate(F.zip_with("sketch", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, k: total + k)
+    length = F.least(F.size("sketch"), F.size("other"))
+    apart = F.aggregate(F.zip_with(_folded(F.col("sketch"), length), _folded(F.col("other"), length),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, k: total + k)
     close = similar_enough((F.col("n") + F.col("m") - apart) / 2, F.col("n"), F.col("m"), percent)
     pairs = saved(spark, sketched.where(close).select("a", "b").distinct(), "pairs")
     needed = saved(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")

@@ -60,6 +60,17 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert {r[0]: (r[1], r[2]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_of_long_texts(spark):
+    """Sets whose sketches have different lengths, on both sides of the least similarity."""
+    from reelhouse.llm.near_duplicates import near_duplicate_groups
+    words = [f"w{i}" for i in range(1200)]
+    texts = [(i, " ".join(words[:n])) for i, n in enumerate((1003, 1179, 1180))]  # 1000, 1176 and 1177 shingles
+    for other, component in ((1, 0), (2, 2)):
+        pair = spark.createDataFrame([texts[0], texts[other]], "doc_id long, text string")
+        found = near_duplicate_groups(spark, pair, size=4, percent=85).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == {0: 0, other: component}
+
+
 def test_repeated_bytes_equal_brute_force(spark, stored):
     from reelhouse.llm.substring_dedup import remove_repeated_bytes
     seen, want = set(), {}
