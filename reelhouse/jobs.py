@@ -58,6 +58,14 @@ def current_movie_versions(spark: SparkSession, folder: str) -> DataFrame:
     return current.current_movie_versions(read_feeds(spark, folder).movie_feed)
 
 
+def movie_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every movie with its period of validity, written as a table."""
+    history = current.movie_version_history(read_feeds(spark, folder).movie_feed)
+    path = new_work_dir(spark, "movie-history")
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def current_credit_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The current credits record of every movie."""
     return current.current_credit_versions(read_feeds(spark, folder).credit_feed)
@@ -248,6 +256,11 @@ def country_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.country_yearly_counts(_report_silver(spark, folder))
 
 
+def box_office_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie counts, budgets and revenues by release year, genre and country, with every subtotal."""
+    return analytics.box_office_cube(_report_silver(spark, folder))
+
+
 def actor_director_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Movies each actor made with each director."""
     return analytics.actor_director_pairs(_report_silver(spark, folder))

@@ -7,7 +7,7 @@ movie rows never go through a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.dictionary import duplicate_name_groups
@@ -47,6 +47,30 @@ def country_yearly_counts(silver: Silver) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("movie_count")))
 
 
+def box_office_cube(silver: Silver) -> DataFrame:
+    """Movies, budgets and revenues by release year, genre and country, with every subtotal.
+
+    A dimension that a level leaves out is null. Every movie is listed once for
+    each combination of its own values, left-out dimensions included, so that
+    plain counts and sums are right however many genres or countries it has.
+    """
+    def with_total(values: Column) -> Column:
+        return F.concat(F.array(F.lit(None)), F.coalesce(values, F.array()))
+
+    genres = (silver.movie_genres.join(silver.genres.select("genre_id", "genre_name"), "genre_id")
+              .groupBy("movie_id").agg(F.collect_set("genre_name").alias("genre_names")))
+    countries = silver.movie_prod_countries.groupBy("movie_id").agg(F.collect_set("country_id").alias("country_ids"))
+    year = F.year("release_date")
+    movies = (silver.movie_infos.select("movie_id", "budget", "revenue", F.when(year.isNotNull(), F.array(year)).alias("years"))
+              .join(genres, "movie_id", "left").join(countries, "movie_id", "left"))
+    return (movies.withColumn("release_year", F.explode(with_total(F.col("years"))))
+            .withColumn("genre_name", F.explode(with_total(F.col("genre_names"))))
+            .withColumn("country_id", F.explode(with_total(F.col("country_ids"))))
+            .groupBy("release_year", "genre_name", "country_id")
+            .agg(F.count(F.lit(1)).alias("movie_count"), F.sum("budget").cast("long").alias("total_budget_USD"),
+                 F.sum("revenue").cast("long").alias("total_revenue_USD")))
+
+
 def actor_director_pairs(silver: Silver) -> DataFrame:
     """Movies shared by each (actor, director), by people source id.
 

@@ -10,7 +10,9 @@ reruns cannot change the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelhouse.operators.ordered import max_before
 from reelhouse.operators.versions import latest_per_key
 from reelhouse.plans.bronze import bronze_credits, type_movies
 
@@ -27,6 +29,24 @@ def current_credits(credits: DataFrame) -> DataFrame:
     return latest_per_key(credits, ["movie_id"], VERSION_ORDER)
 
 
+def movie_version_history(movie_feed: DataFrame) -> DataFrame:
+    """Every version of each movie with the period in which it was valid.
+
+    ``valid_to`` is the next greater ``updated_at`` of the movie, null for the
+    current version. Rows with the same stamp count once; the one that
+    :func:`current_movies` prefers stands for them.
+    """
+    typed = type_movies(movie_feed)
+    versions = latest_per_key(typed, ["id", "updated_at"], VERSION_ORDER)
+    # The next greater stamp is the greatest one before when time runs backwards.
+    stamps = typed.select("id", "updated_at").distinct().withColumn("back", -F.unix_micros("updated_at"))
+    periods = max_before(stamps, ["id"], "back", "back", "next").select(
+        "id", "updated_at", F.timestamp_micros(-F.col("next")).alias("valid_to"))
+    others = [c for c in typed.columns if c not in ("id", "updated_at")]
+    return (versions.join(periods, ["id", "updated_at"], "left")
+            .select("id", F.col("updated_at").alias("valid_from"), "valid_to", *others))
+
+
 def current_movie_versions(movie_feed: DataFrame) -> DataFrame:
     return current_movies(type_movies(movie_feed))
 

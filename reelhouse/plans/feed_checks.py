@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions.digests import row_digest
 from reelhouse.operators.ordered import max_before
 from reelhouse.plans.current import CURRENT_CREDIT_VERSIONS_SQL, CURRENT_MOVIE_VERSIONS_SQL
 from reelhouse.plans.silver import Silver, recode_language
@@ -59,10 +60,12 @@ def version_conflicts(movie_feed: DataFrame) -> DataFrame:
     """(id, updated_at) stamps carried by two or more different record contents.
 
     Rows are first reduced to distinct contents with a count (partial
-    aggregation absorbs re-sent copies), then grouped by stamp.
+    aggregation absorbs re-sent copies), then grouped by stamp. A digest
+    stands for the content, so no text is shuffled.
     """
     content = [c for c in movie_feed.columns if c not in ("delivered_at", "source_file")]
-    per_content = movie_feed.groupBy(*content).agg(F.count(F.lit(1)).alias("n"))
+    digests = movie_feed.select("id", "updated_at", row_digest(movie_feed, content).alias("content"))
+    per_content = digests.groupBy("id", "updated_at", "content").agg(F.count(F.lit(1)).alias("n"))
     return (per_content.groupBy("id", "updated_at")
             .agg(F.count(F.lit(1)).alias("variant_count"), F.sum("n").cast("long").alias("row_count"))
             .where(F.col("variant_count") >= 2))
@@ -98,7 +101,8 @@ def movies_without_credits(current_movies: DataFrame, credit_feed: DataFrame) ->
 
 
 def _file_stats(df: DataFrame, table: str, key: str) -> DataFrame:
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.select(key, "source_file", "updated_at", "delivered_at", row_digest(df, df.columns).alias("_row"))
+    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("source_file").agg(
         F.sum("_n").cast("long").alias("row_count"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),

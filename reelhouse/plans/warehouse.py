@@ -3,6 +3,7 @@
 Layout under an output root::
 
     runs/<run_id>/bronze/<table>     typed raw rows, every delivered row
+    runs/<run_id>/quarantine/<name>  values that could not be typed, broken lists, credits without a movie
     runs/<run_id>/current/<table>    current versions
     runs/<run_id>/staging/<name>     shared intermediate results
     runs/<run_id>/silver/<table>     the twenty silver tables
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.keys import cascade_delete, cascade_update, key_report
 from reelhouse.plans import gold
-from reelhouse.plans.bronze import bronze_credits, quarantine_bad_json, type_movies
+from reelhouse.plans.bronze import bronze_credits, quarantine_bad_json, type_movies, typing_rejects
 from reelhouse.plans.current import current_credits, current_movies
+from reelhouse.plans.feed_checks import orphan_credits
 from reelhouse.plans.silver import FOREIGN_KEYS, PRIMARY_KEYS, SILVER_TABLES, Silver
 from reelhouse.session import checkpoint_root, join_path
 from reelhouse.sources.feeds import Feeds, read_feeds, read_feeds_csv
@@ -141,11 +143,8 @@ def open_warehouse(spark: SparkSession, output_root: str) -> dict[str, DataFrame
     return register_gold(spark, read_silver(spark, published_path(spark, output_root, "silver")))
 
 
-def rebuild_warehouse(spark: SparkSession, feeds: Feeds, output_root: str) -> DataFrame:
-    """Bronze, quarantine, current, silver and gold, in order; returns the 32-row manifest."""
-    checkpoint_root(spark)
-    run_id = new_run_id()
-    run_root = join_path(output_root, "runs", run_id)
+def write_bronze(feeds: Feeds, run_root: str) -> tuple[dict[str, DataFrame], ...]:
+    """Write the typed rows, the rejected values and lists, and the current versions; return three groups of tables."""
     bronze = {
         "bronze_movies": _write(type_movies(feeds.movie_feed), join_path(run_root, "bronze", "movies")),
         "bronze_credits": _write(bronze_credits(feeds.credit_feed), join_path(run_root, "bronze", "credits")),
@@ -157,6 +156,33 @@ def rebuild_warehouse(spark: SparkSession, feeds: Feeds, output_root: str) -> Da
         "current_credits": _write(current_credits(bronze["bronze_credits"]),
                                   join_path(run_root, "current", "credits")),
     }
+    _write(typing_rejects(feeds.movie_feed), join_path(run_root, "quarantine", "typing_rejects"))
+    _write(orphan_credits(current["current_credits"], feeds.movie_feed), join_path(run_root, "quarantine", "orphan_credits"))
+    return bronze, quarantine, current
+
+
+def build_layer(spark: SparkSession, feeds: Feeds, output_root: str, layer: str) -> DataFrame:
+    """Build one layer from the one published before it; return (table_name or view_name, row_count)."""
+    if layer == "bronze":
+        run_id = new_run_id()
+        run_root = join_path(output_root, "runs", run_id)
+        bronze, quarantine, current = write_bronze(feeds, run_root)
+        publish(spark, output_root, "bronze", run_id, run_root)
+        return count_rows(bronze | quarantine | current, "table_name")
+    if layer == "silver":
+        run_root = published_path(spark, output_root, "bronze")
+        current = {f"current_{name}": spark.read.parquet(join_path(run_root, "current", name)) for name in ("movies", "credits")}
+        return build_silver(spark, feeds, output_root, current=current)
+    return count_rows(open_warehouse(spark, output_root), "view_name")
+
+
+def rebuild_warehouse(spark: SparkSession, feeds: Feeds, output_root: str) -> DataFrame:
+    """Bronze, quarantine, current, silver and gold, in order; returns the 32-row manifest."""
+    checkpoint_root(spark)
+    run_id = new_run_id()
+    run_root = join_path(output_root, "runs", run_id)
+    bronze, quarantine, current = write_bronze(feeds, run_root)
+    publish(spark, output_root, "bronze", run_id, run_root)
     tables = materialize_silver(spark, feeds, run_root, current=current)
     raise_on_violations(check_keys(tables))
     publish(spark, output_root, "silver", run_id, join_path(run_root, "silver"))
@@ -229,11 +255,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input-format", choices=["parquet", "csv"], default="parquet",
                         help="parquet: <input>/<table>.parquet; csv: delivery files under <input>/<table>/")
     parser.add_argument("--output", required=True, help="output root; each run writes a new folder under it")
+    parser.add_argument("--layer", choices=["all", "bronze", "silver", "gold"], default="all",
+                        help="build one layer from the one published before it under the output root")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     from reelhouse.session import build_session
     spark = build_session("reelhouse-rebuild", args.master)
     feeds = read_feeds(spark, args.input) if args.input_format == "parquet" else read_feeds_csv(spark, args.input)
+    if args.layer != "all":
+        for name, rows in build_layer(spark, feeds, args.output, args.layer).collect():
+            print(f"{args.layer:<11} {name:<24} {rows}")
+        return 0
     manifest = rebuild_warehouse(spark, feeds, args.output)
     for row in manifest.collect():
         print(f"{row['layer']:<11} {row['table_name']:<24} {row['row_count']}")
