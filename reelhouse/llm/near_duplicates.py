@@ -151,7 +151,7 @@ def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int, p
     members = saved(spark, nodes.select(key, "node").join(heads, "key").select("node", "group"), "members")
     groups = nodes.groupBy(key).agg(F.min("node").alias("group"), F.first("n").alias("n"), F.first("fame").alias("fame"),
                                     F.first("prefix").alias("prefix"))
-    # A shingle that only one group has pairs nothing. Neighbours in the sorted order tell.
+    # A shingle that only one group has pairs it with no other. Neighbours in the sorted order tell.
     by_shingle = Window.partitionBy("shingle").orderBy("group")
     places = (groups.select("group", "n", "fame", F.posexplode("prefix").alias("place", "shingle"))
               .withColumns({"before": F.lag("group").over(by_shingle), "after": F.lead("group").over(by_shingle)}))
@@ -171,7 +171,8 @@ def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int, p
     to_heads = members.where("node != group").select(F.col("node").alias("a"), F.col("group").alias("b"))
     first = _verified(spark, texts, nodes, to_centres.union(to_heads), size, percent)
 
-    # Then all groups that share a shingle of their prefixes, unless both lie in one component already.
+    # Then all groups that share a shingle of their prefixes, and the members of each group among themselves,
+    # unless they lie in one component already.
     component = connected_components(spark, first)
     placed = saved(spark, members.join(component, "node", "left")
                    .select("node", "group", F.coalesce("component", "node").alias("component")), "placed")
@@ -180,8 +181,9 @@ def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int, p
     right = left.select("shingle", F.col("group").alias("other"), F.col("n").alias("m"), F.col("place").alias("other_place"),
                         F.col("low").alias("other_low"), F.col("high").alias("other_high"))
     apart = (F.col("low") != F.col("other_high")) | (F.col("high") != F.col("other_low"))
-    pairs = (left.join(right, "shingle").where((F.col("group") <= F.col("other")) & apart & _may_be_similar(percent))
-             .select("group", "other").distinct())
+    pairs = (left.join(right, "shingle").where((F.col("group") < F.col("other")) & apart & _may_be_similar(percent))
+             .select("group", "other").distinct()
+             .union(spread.where("low != high").select("group", F.col("group").alias("other"))))
     expanded = (pairs.join(placed.select("group", F.col("node").alias("a"), "component"), "group")
                 .join(placed.select(F.col("group").alias("other"), F.col("node").alias("b"), F.col("component").alias("c")), "other")
                 .where("component != c and a != b").select("a", "b"))

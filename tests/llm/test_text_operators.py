@@ -71,6 +71,19 @@ def test_near_duplicates_of_long_texts(spark):
         assert {r["doc_id"]: r["component_id"] for r in found} == {0: 0, other: component}
 
 
+def test_near_duplicates_that_differ_from_the_head_of_their_group(spark):
+    """Three texts with the same rare beginning and nothing rare after it: the last two are similar, the first is like neither."""
+    from reelhouse.llm.near_duplicates import near_duplicate_groups
+    start = [f"a{i}" for i in range(60)]
+    ends = [[f"x{i}" for i in range(12)], [f"y{i}" for i in range(12)], [f"y{i}" for i in range(11)] + ["z"]]
+    texts = [start + end for end in ends]
+    for k, end in enumerate(ends):  # other texts make the ends common
+        texts += [start[-3:] + end + [f"b{k}_{i}" for i in range(90)]] * 4
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(spark, docs, size=4, percent=85).collect()}
+    assert found == {0: 0, 1: 1, 2: 1} | {i: 3 + (i - 3) // 4 * 4 for i in range(3, 15)}
+
+
 def test_repeated_bytes_equal_brute_force(spark, stored):
     from reelhouse.llm.substring_dedup import remove_repeated_bytes
     seen, want = set(), {}
