@@ -136,6 +136,20 @@ def test_repeated_passages_go_and_spans_lead_back(spark, stored):
         assert (row["text"] or "") == left + (TEXTS[i] or "")[at:]
 
 
+def without_repeats(spark, folder, texts):
+    from reelhouse.llm.line_dedup import remove_repeated_passages
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = remove_repeated_passages(spark, spark.read.parquet(f"{folder}/documents.parquet")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["doc_id"])]
+
+
+def test_short_repeated_lines_and_sentences_go(spark, tmp_path):
+    """Licence lines and single sentences go, a phrase of two words inside another line stays."""
+    first = "Free to copy.\nNo warranty. None.\nThe cat sat on the mat. Of course.\n"
+    second = "Own words here.\nFREE to copy!\nNo warranty. None.\nWell then. The cat sat on the mat. Of course. It did.\n"
+    assert without_repeats(spark, tmp_path, [first, second]) == [first, "Own words here.\nWell then. Of course. It did.\n"]
+
+
 def test_benchmark_items_are_found(spark, stored):
     from reelhouse.llm.decontaminate import find_benchmark_items
     read = spark.read.parquet
