@@ -4,6 +4,10 @@ Every text is cut into lines, and these into sentences. They are normalised and
 hashed. Spark groups the digests of the whole corpus and keeps, for each, the
 occurrence that ranks first. All others go. Only a sentence of very few words
 stays, unless its whole line is repeated.
+
+Text without sentence marks can run on for thousands of words. Long sentences are
+cut at places that depend on the nearest words alone, so a passage has the same
+pieces wherever it stands.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +27,10 @@ LINE = re.compile(r"[^\n]*\n|[^\n]+")
 # A sentence with its marks and the spaces after them.
 SENTENCE = re.compile(r"[^.!?]+[.!?]*\s*|[.!?]+\s*")
 WORD = re.compile(r"\w+")
+# Sentences of more words are cut into pieces.
+LONGEST = 25
+# A cut follows a word whose hash is the smallest among so many words on either side.
+REACH = 5
 BATCH = 1_000
 
 
@@ -37,17 +46,43 @@ def _sentences(text: str, start: int, end: int) -> list[tuple[int, int, list[str
     return found
 
 
+def _cuts(words: list[str]) -> list[int]:
+    """The numbers of words before each cut; all pieces have at least ``REACH`` words."""
+    hashes = np.array([xxhash.xxh32_intdigest(word.lower()) for word in words], dtype=np.uint32)
+    around = np.lib.stride_tricks.sliding_window_view(hashes, 2 * REACH + 1)
+    cuts, last = [], 0
+    for cut in [*(np.flatnonzero(around.argmin(axis=1) == REACH) + REACH + 1).tolist(), len(words)]:
+        while cut - last > 2 * LONGEST:  # the same few words over and over have no smallest one
+            last += LONGEST
+            cuts.append(last)
+        cuts.append(cut)
+        last = cut
+    return cuts[:-1]
+
+
+def _pieces(text: str, start: int, end: int, words: list[str]) -> Iterator[tuple[int, int, list[str]]]:
+    if len(words) > LONGEST:
+        starts = [match.start() for match in WORD.finditer(text, start, end)]
+        done = 0
+        for cut in _cuts(words):
+            yield start, starts[cut], words[done:cut]
+            start, done = starts[cut], cut
+        words = words[done:]
+    yield start, end, words
+
+
 def units_of(text: str, min_words: int) -> Iterator[tuple[int, int, str]]:
     """Start, end and normalised text of all that goes when it is repeated.
 
-    These are the sentences of at least ``min_words`` words, and the lines that
-    have a shorter one. Other lines go with their sentences.
+    These are the sentences of at least ``min_words`` words, long ones in pieces,
+    and the lines that have a shorter one. Other lines go with their sentences.
     """
     for line in LINE.finditer(text):
         sentences = _sentences(text, line.start(), line.end())
         for start, end, words in sentences:
             if len(words) >= min_words:
-                yield start, end, " ".join(words).lower()
+                for first, last, piece in _pieces(text, start, end, words):
+                    yield first, last, " ".join(piece).lower()
         if any(len(words) < min_words for _, _, words in sentences):
             yield line.start(), line.end(), "\n" + "\n".join(" ".join(words) for _, _, words in sentences).lower()
 

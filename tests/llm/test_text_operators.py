@@ -150,6 +150,16 @@ def test_short_repeated_lines_and_sentences_go(spark, tmp_path):
     assert without_repeats(spark, tmp_path, [first, second]) == [first, "Own words here.\nWell then. Of course. It did.\n"]
 
 
+def test_repeated_passages_inside_long_sentences_go(spark, tmp_path):
+    """A passage between other words, without any sentence mark, goes but for its edges; so do words said over and over."""
+    passage = " ".join(f"p{i}" for i in range(200))
+    own = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcd"]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", "so it goes " * 300]
+    first, second, third = without_repeats(spark, tmp_path, texts)
+    assert first == texts[0] and len(third.split()) < 150
+    assert set((own[2] + " " + own[3]).split()) <= set(second.split()) and len(second.split()) < 80 + 50
+
+
 def test_benchmark_items_are_found(spark, stored):
     from reelhouse.llm.decontaminate import find_benchmark_items
     read = spark.read.parquet
