@@ -2,11 +2,12 @@
 
 The identifiers that the fixed rules find are the seeds. The places where they
 stand induce patterns: the shape of the identifier, and the word before or after
-it together with a coarser shape. Patterns also match strings that no rule knows.
+it together with a coarser shape or, for numbers, with a range of lengths however
+they are written. Patterns also match strings that no rule knows.
 Spark scores the graph of patterns and instances in turns: a pattern is as good
-as the instances it matches, an instance as good as its patterns together. The
-patterns that end up with a high score then find further identifiers in every
-text.
+as the instances it matches, an instance as good as its patterns together. What
+a trusted pattern matches is a seed in the next turn. The patterns that end up
+with a high score then find further identifiers in every text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9]{4,}+|@")
 BOUNDARY = re.compile(r"""[\s|"'<>()\[\]{},;=*%$#&!?]""")
 LONGEST_CANDIDATE = 80
+# A number in groups, as people write it, that is no part of a longer string.
+GROUPED = re.compile(r"(?<![\w@.%+/:=-])\(?[0-9](?:[ ()./-]{0,3}+[0-9])++")
+CONTEXT_WORD = re.compile(r"[^\W_]+")
 
 Span = tuple[str, int, int]
 
@@ -85,10 +89,22 @@ def base_spans(text: str) -> list[Span]:
     return [*_emails(text), *_addresses(text), *_cards(text), *_phones(text)]
 
 
-def _candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Strings that look like identifiers and touch no known span."""
-    taken = sorted((start, end) for _, start, end in known)
-    done = i = 0
+def _numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers of 7 to 19 digits, which may hold spaces and brackets."""
+    for match in GROUPED.finditer(text):
+        start, end = match.span()
+        follows = text[end:end + 1]
+        if 7 <= _digits(match[0]) <= 19 and end - start <= LONGEST_CANDIDATE and not (follows.isalnum() or follows in ("_", "@")):
+            yield start + (match[0][0] == "(" and ")" not in match[0]), end
+
+
+def _digits(text: str) -> int:
+    return sum(map(text.count, "0123456789"))
+
+
+def _strings(text: str) -> Iterator[tuple[int, int]]:
+    """Strings without spaces or brackets that look like identifiers."""
+    done = 0
     for hint in HINT.finditer(text):
         if hint.start() < done:
             continue
@@ -98,28 +114,42 @@ def _candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
         stop = BOUNDARY.search(text, hint.end())
         done = stop.start() if stop else len(text)
         end = done - (len(text[start:done]) - len(text[start:done].rstrip(".:-")))
+        if end - start <= LONGEST_CANDIDATE:
+            yield start, end
+
+
+def _apart(candidates: Iterator[tuple[int, int]], known: list[Span]) -> Iterator[tuple[int, int]]:
+    """The candidates that touch no known span."""
+    taken = sorted((start, end) for _, start, end in known)
+    i = 0
+    for start, end in candidates:
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        if end - start <= LONGEST_CANDIDATE and not (i < len(taken) and taken[i][0] < end):
+        if not (i < len(taken) and taken[i][0] < end):
             yield start, end
 
 
-def _patterns(text: str, start: int, end: int) -> tuple[str, ...]:
-    """The shape of a string, and its neighbours with a coarser shape."""
+def _patterns(text: str, start: int, end: int, kind: str | None = None) -> tuple[str, ...]:
+    """The shape of a string, and its neighbours with a coarser shape or, for phone and card numbers, a range of lengths."""
     letters = re.sub(r"[^\W\d_]+", "a", text[start:end])
     shape, coarse = re.sub("[0-9]", "9", letters), re.sub("[0-9]+", "9", letters)
-    before = text[max(0, start - 40):start].split()[-1:]
-    after = text[end:end + 40].split()[:1]
-    return (f"shape {shape}", *(f"after {w.lower()} {coarse}" for w in before),
-            *(f"before {w.lower()} {coarse}" for w in after))
+    ahead, behind = text[max(0, start - 40):start], text[end:end + 40]
+    patterns = [f"shape {shape}", *(f"after {w.lower()} {coarse}" for w in ahead.split()[-1:]),
+                *(f"before {w.lower()} {coarse}" for w in behind.split()[:1])]
+    digits = shape.count("9")
+    if kind in (None, "phone", "card") and 7 <= digits <= 19 and "a" not in shape and "@" not in shape:
+        length = "7-15 digits" if digits <= 15 else "16-19 digits"
+        patterns += [f"after {w.lower()} {length}" for w in CONTEXT_WORD.findall(ahead)[-1:]]
+        patterns += [f"before {w.lower()} {length}" for w in CONTEXT_WORD.findall(behind)[:1]]
+    return tuple(patterns)
 
 
 def find_spans(text: str, learned: Mapping[str, str]) -> tuple[list[Span], list[Span]]:
     """The spans of the fixed rules, and those that the learned patterns add."""
     base = base_spans(text)
-    added = []
-    if learned:
-        for start, end in _candidates(text, base):
+    added: list[Span] = []
+    for candidates in (_numbers, _strings) if learned else ():
+        for start, end in list(_apart(candidates(text), base + added)):
             kind = next((learned[p] for p in _patterns(text, start, end) if p in learned), None)
             if kind:
                 added.append((kind, start, end))
@@ -131,8 +161,8 @@ class BootstrapSettings:
     """When a pattern is trusted.
 
     It must score ``confidence`` and match ``least_seeds`` different seeds that
-    are at least one part in ``share`` of all seeds, so that no more than three
-    times ``share`` patterns are ever trusted and broadcast.
+    are at least one part in ``share`` of all seeds, which bounds how many
+    patterns are ever trusted and broadcast.
     """
 
     turns: int = 3
@@ -147,8 +177,8 @@ def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in frame["text"]:
             base = base_spans(text)
             for kind, start, end in base:
-                rows += [(p, text[start:end], kind) for p in _patterns(text, start, end)]
-            rows += [(p, text[start:end], None) for start, end in _candidates(text, base)
+                rows += [(p, text[start:end], kind) for p in _patterns(text, start, end, kind)]
+            rows += [(p, text[start:end], None) for start, end in {*_apart(_numbers(text), base), *_apart(_strings(text), base)}
                      for p in _patterns(text, start, end)]
         yield pd.DataFrame(rows, columns=["pattern", "instance", "kind"], dtype=object)
 
@@ -158,19 +188,23 @@ def learn_patterns(spark: SparkSession, docs: DataFrame, settings: BootstrapSett
     ship_package(spark)
     found = texts_of(docs).select("text").mapInPandas(_edges, "pattern string, instance string, kind string")
     edges = saved(spark, found.select("pattern", F.xxhash64("instance").alias("instance"), "kind").distinct(), "edges")
-    n_seeds = edges.where(F.col("kind").isNotNull()).agg(F.countDistinct("instance")).first()[0]
-    scores = edges.groupBy("instance").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("score"))
-    rated = None
+    scores = edges.groupBy("instance").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("score"),
+                                           F.max("kind").alias("seed"))
+    trusted = None
     for _ in range(settings.turns):
-        rated = saved(spark, edges.join(scores, "instance").groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count("kind").alias("seeds"),
-            F.mode("kind").alias("kind")), "patterns")
+        scores = saved(spark, scores, "scores")
+        least = max(settings.least_seeds, scores.where("seed is not null").count() / settings.share)
+        rated = saved(spark, edges.select("pattern", "instance").distinct().join(scores, "instance").groupBy("pattern").agg(
+            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count("seed").alias("seeds"),
+            F.mode("seed").alias("finds")), "patterns")
+        good = (F.col("confidence") >= settings.confidence) & (F.col("seeds") >= least)
+        trusted = rated.where(good)
+        best = F.max(F.when(F.col("finds").isNotNull(), F.struct("confidence", "finds")))["finds"]
         missed = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))
-        scores = edges.join(rated.select("pattern", "confidence"), "pattern").groupBy("instance").agg(
-            F.when(F.count("kind") > 0, 1.0).otherwise(1 - missed).alias("score"))
-    trusted = rated.where((F.col("confidence") >= settings.confidence) & F.col("kind").isNotNull()
-                          & (F.col("seeds") >= max(settings.least_seeds, n_seeds / settings.share)))
-    return {row["pattern"]: row["kind"] for row in trusted.select("pattern", "kind").collect()}
+        scores = (edges.join(rated.select("pattern", "confidence", F.when(good, F.col("finds")).alias("finds")), "pattern")
+                  .groupBy("instance").agg(F.when(F.count("kind") > 0, 1.0).otherwise(1 - missed).alias("score"),
+                                           F.coalesce(F.max("kind"), best).alias("seed")))
+    return {row["pattern"]: row["finds"] for row in trusted.select("pattern", "finds").collect()}
 
 
 def _listed(spans: list[Span]) -> str:

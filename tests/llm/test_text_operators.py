@@ -177,6 +177,18 @@ def test_personal_data_spans(spark, docs):
     assert text.startswith("mail <email> or <phone>, card <card> é <ip> ")
 
 
+def test_phone_numbers_without_a_plus_are_learned(spark):
+    """All numbers are made up for the test. Those after 'tel' teach how others look, which then stand after another word."""
+    from reelhouse.llm.personal_data import find_spans, learn_patterns
+    texts = [f"tel +49 171 55501{i}" for i in range(10, 40)] + [f"tel 0171-55502{i}" for i in range(10, 20)]
+    texts += [f"{word} 0171-5550300" for word in ("mobil", "call")] + [f"total 55503{i}00" for i in range(10, 40)]
+    learned = learn_patterns(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for text, number in (("my tel: (0171) 555 01 23, thanks", "(0171) 555 01 23"), ("reach 0171-5550999", "0171-5550999")):
+        at = text.index(number)
+        assert find_spans(text, learned) == ([], [("phone", at, at + len(number))])
+    assert find_spans("total 55509900", learned) == ([], [])
+
+
 def test_url_rules(spark):
     from reelhouse.llm.url_filter import UrlRule, judge_urls
     rules = [UrlRule("net", "/", "block"), UrlRule("a.net", "/en/", "allow")]
