@@ -1,9 +1,7 @@
 """Removes every long byte string that a document with a smaller id also holds.
 
-This is the sorting of a suffix array, cut short once the threshold is reached.
-Positions get a rank for the string that starts there; Spark sorts the ranks, a
-position whose rank is unique is done, and the others are ranked again by a
-longer string, until the length of 50 bytes is settled.
+It finds what a suffix array would show, but builds none: strings are grouped by
+their hashes in two turns.
 
 In the first turn one position stands for its neighbourhood: of the 33 strings
 of 18 bytes inside a 50-byte string, the one with the least hash. Equal 50-byte
