@@ -9,8 +9,8 @@ to one another, and every few shingles of a document are enough to meet one. A
 Bloom filter of all benchmark shingles leaves these places, and each says where
 an item-sized window may begin. Every window gets a SimHash fingerprint.
 Fingerprints are cut into blocks; two of them within the Hamming radius differ by
-at most one bit in some block, so looking up every block of the items with each
-single bit flipped finds all of them. The candidates are then compared exactly.
+at most two bits in some block, so looking up every block of the items with up to
+two bits flipped finds all of them. The candidates are then compared exactly.
 Everything runs as DataFrame expressions.
 """
 
@@ -26,8 +26,8 @@ from reelhouse.llm.url_filter import build_level
 
 SHINGLE = 5
 BLOCKS, BLOCK_BITS = 8, 8
-# Some block of two fingerprints has one differing bit at most while they differ in fewer than 2 * BLOCKS bits.
-RADIUS = 2 * BLOCKS - 1
+# Some block of two fingerprints has two differing bits at most while they differ in fewer than 3 * BLOCKS bits.
+RADIUS = 3 * BLOCKS - 1
 
 
 def words_of(text: Column) -> Column:
@@ -99,7 +99,7 @@ def find_benchmark_items(spark: SparkSession, docs: DataFrame, benchmark: DataFr
 
 
 def _similar(windows: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    flips = F.array(F.lit(0), *[F.lit(1 << i) for i in range(BLOCK_BITS)])
+    flips = F.array(F.lit(0), *[F.lit(1 << i | 1 << j) for i in range(BLOCK_BITS) for j in range(i + 1)])
     probes = (items.select("item_id", "n_words", "item_numbered", "blocks", F.posexplode("blocks").alias("block", "value"))
               .withColumn("value", F.explode(F.transform(flips, lambda flip: F.col("value").bitwiseXOR(flip))))
               .withColumnRenamed("blocks", "item_blocks"))

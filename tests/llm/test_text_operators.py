@@ -167,6 +167,17 @@ def test_benchmark_items_are_found(spark, stored):
     assert [(r["doc_id"], r["item_id"], r["similarity"], r["first_word"]) for r in found] == [(9, 1, 1.0, 60)]
 
 
+def test_benchmark_items_with_a_changed_word_are_found(spark):
+    """One other word in the middle leaves 41 of 51 shingles in common."""
+    from reelhouse.llm.decontaminate import find_benchmark_items
+    items = [[f"i{i}w{k}" for k in range(50)] for i in range(400)]
+    docs = [(i, " ".join(["before"] * 3 + words[:25] + ["other"] + words[26:])) for i, words in enumerate(items)]
+    benchmark = [(i, " ".join(words)) for i, words in enumerate(items)]
+    found = find_benchmark_items(spark, spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(400)}
+
+
 def test_personal_data_spans(spark, docs):
     from reelhouse.llm.personal_data import base_spans, find_personal_data, find_spans, redact_personal_data
     assert [kind for kind, _, _ in base_spans(TEXTS[12])] == ["email", "ip", "card", "phone"]
