@@ -21,6 +21,7 @@ from reelhouse.llm.substring_dedup import remove_repeated_bytes
 from reelhouse.llm.token_counts import count_tokens
 from reelhouse.llm.toxicity import learn_and_score
 from reelhouse.llm.url_filter import UrlRule, judge_urls
+from reelhouse.llm.vector_codes import code_report, compress_vectors
 
 URL_RULES = (
     UrlRule("net", "/", "block"),
@@ -87,3 +88,9 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_document_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
     return remove_repeated_bytes(spark, read_table(spark, folder, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every embedding, how far it is from the vector, and the same summed per label."""
+    codes, books = compress_vectors(spark, read_table(spark, folder, "embeddings"))
+    return code_report(spark, codes, books)

@@ -249,9 +249,13 @@ def compress_vectors(spark: SparkSession, vectors: DataFrame, *, id_col: str = "
                  "vector-codes"), books
 
 
-def code_report(codes: DataFrame, books: Codebooks | None, *, id_col: str = "vec_id") -> DataFrame:
-    """Per vector: its code and error, the error summed over its label (nulls together), and the codebooks' digest."""
-    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+def code_report(spark: SparkSession, codes: DataFrame, books: Codebooks | None, *, id_col: str = "vec_id") -> DataFrame:
+    """Per vector: its code and error, the error summed over its label (nulls together), and the codebooks' digest.
+
+    The sums are written first, so that Spark knows their size when it plans
+    the join: a few labels are sent to every task, and no label gathers its vectors.
+    """
+    by_label = saved(spark, codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
     same = codes["label"].eqNullSafe(by_label["label"])
     return codes.join(by_label, same).select(
         F.col("id").alias(id_col), "code", "error", "label_error",
