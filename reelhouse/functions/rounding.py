@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Decimal places of an exact sum of ratings: as many as the shortest form of a double from 0.1 on can have.
 RATING_SCALE = 17
+# Sums below this can be doubled without leaving 38 digits.
+LARGEST_SUM = Decimal(10 ** 37)
 
 
 def _round_half_away(numerator: Column, denominator: Column) -> Column:
@@ -49,10 +51,10 @@ def rounded_rating_mean(c: Column, places: int = 2) -> Column:
     rounded floating-point mean.
     """
     exact = c.try_cast(f"decimal(38,{RATING_SCALE})")
-    scaled = (exact * F.lit(Decimal(10 ** RATING_SCALE))).cast("decimal(38,0)")
+    scaled = F.try_multiply(exact, F.lit(Decimal(10 ** RATING_SCALE))).try_cast("decimal(38,0)")
     unit = F.lit(Decimal(10 ** (RATING_SCALE - places)))
     rounded = _round_half_away(F.try_sum(scaled), F.count(c).cast("decimal(20,0)") * unit)
-    return (F.when(F.count(exact) == F.count(c), rounded.cast("double") / F.lit(float(10 ** places)))
+    return (F.when((F.count(scaled) == F.count(c)) & (F.abs(F.try_sum(scaled)) < LARGEST_SUM), rounded.cast("double") / F.lit(float(10 ** places)))
             .otherwise(F.round(F.avg(c), places)))
 
 

@@ -1,125 +1,76 @@
-"""Gap-free numbering and dense ranks without a single-partition window.
+"""Gap-free numbering and dense ranks, spread over tasks at any size.
 
-A window with no ``partitionBy`` sends the whole table through one task. Here
-the sort key is cut into ranges by boundaries fixed once on the driver (from
-``approxQuantile`` for numbers, from a bounded sample for text). Each range is
-counted, the counts become offsets, and rows are numbered inside their range
-with a window partitioned by the range. Only the range counts (at most
-``MAX_BUCKETS`` rows) and the boundaries reach the driver.
-
-Small inputs (at most ``single_task_limit`` rows) take a plain window, which
-is cheaper than the extra passes.
+A window without ``partitionBy`` sends a whole table through one task. Here
+Spark deals the rows into sorted ranges and they are written once, each with its
+place in its range. The number of rows in each range, all that reaches the Spark
+driver, tells how many rows come before it. More rows make more ranges, not
+larger ones.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_BUCKETS = 1024
-SINGLE_TASK_LIMIT = 1_000_000
-ROWS_PER_BUCKET = 1_000_000
-_SAMPLE_PER_BUCKET = 20
-
-
-def _order(col: str, descending: bool) -> Column:
-    return F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
-
+from reelhouse.session import new_work_dir
 
-def _bucket_tree(c: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Bucket index in [lo, hi] for ascending boundaries (balanced CASE tree)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(c < F.lit(bounds[mid]), _bucket_tree(c, bounds, lo, mid)).otherwise(
-        _bucket_tree(c, bounds, mid + 1, hi))
+ROWS_PER_RANGE = 200_000
+# monotonically_increasing_id: the lower bits count the rows of a partition, the upper ones the partitions.
+ROW_BITS = 33
 
 
-def _boundaries(df: DataFrame, col: str, n: int, buckets: int) -> list:
-    dtype = df.schema[col].dataType
-    probs = [i / buckets for i in range(1, buckets)]
-    if isinstance(dtype, T.NumericType):
-        values = df.where(F.col(col).isNotNull()).stat.approxQuantile(col, probs, 1.0 / (4 * buckets))
-        if isinstance(dtype, T.IntegralType):
-            values = [int(math.floor(v)) for v in values]
-    else:
-        fraction = min(1.0, _SAMPLE_PER_BUCKET * buckets / max(n, 1))
-        sample = [r[0] for r in df.where(F.col(col).isNotNull()).select(col)
-                  .sample(False, fraction, seed=20260101).collect()]
-        sample.sort()
-        values = [sample[min(len(sample) - 1, int(p * len(sample)))] for p in probs] if sample else []
-    return sorted(set(values))
-
-
-def number_rows(df: DataFrame, col: str, out: str, *, descending: bool = False,
-                single_task_limit: int = SINGLE_TASK_LIMIT,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out`` = 1..n in the order of ``col`` (NULLs last).
+def number_rows(df: DataFrame, col: str | Sequence[str], out: str, *, within: str | None = None,
+                descending: bool = False, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``out`` = 1..n in the order of ``col`` (NULLs last); with ``within``, starting anew for each of its values.
 
     ``col`` must be unique in ``df`` (use :func:`dense_rank` otherwise). The
-    numbering is a pure function of the values, so it is reproducible.
+    numbering is a pure function of the values, so it is reproducible. The
+    result is a written table, so later uses don't compute ``df`` again.
     """
-    n = df.count()
-    order = _order(col, descending)
-    if n <= single_task_limit:
-        return df.withColumn(out, F.row_number().over(Window.orderBy(order)).cast("long"))
-    buckets = min(MAX_BUCKETS, max(2, math.ceil(n / rows_per_bucket)))
-    bounds = _boundaries(df, col, n, buckets)
-    last = len(bounds)  # ascending buckets 0..last; NULL goes after all of them
-    asc_bucket = _bucket_tree(F.col(col), bounds, 0, last) if bounds else F.lit(0)
-    bucket = (F.lit(last) - asc_bucket) if descending else asc_bucket
-    bucket = F.when(F.col(col).isNull(), F.lit(last + 1)).otherwise(bucket)
-    staged = df.withColumn("_bucket", bucket)
-    counts = dict(staged.groupBy("_bucket").count().collect())
-    offsets, running = [], 0
-    for b in range(last + 2):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_bucket") + 1)
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
-    return staged.withColumn(out, (offset + local).cast("long")).drop("_bucket")
-
-
-def rank_table(df: DataFrame, col: str, out: str, *, descending: bool = True,
-               single_task_limit: int = SINGLE_TASK_LIMIT,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """(``col``, ``out``): each distinct value of ``col`` with its dense rank, NULL ranked last."""
-    values = df.select(col).distinct()
-    ranked = number_rows(values, col, out, descending=descending,
-                         single_task_limit=single_task_limit, rows_per_bucket=rows_per_bucket)
-    return ranked.withColumn(out, F.col(out).cast("int"))
-
-
-def dense_rank(df: DataFrame, col: str, out: str, *, descending: bool = True,
-               single_task_limit: int = SINGLE_TASK_LIMIT,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out``: the dense rank of ``col`` over the whole table, NULLs sharing the last rank.
-
-    Distinct values are numbered with :func:`number_rows` and joined back with
-    null-safe equality; adaptive execution splits a hot value on the join.
-    """
-    ranks = rank_table(df, col, out, descending=descending, single_task_limit=single_task_limit,
-                       rows_per_bucket=rows_per_bucket).withColumnRenamed(col, "_rank_value")
-    joined = df.join(ranks, df[col].eqNullSafe(ranks["_rank_value"]), "inner")
-    return joined.drop("_rank_value")
-
-
-def extend_key_map(key_map: DataFrame | None, ids: DataFrame, old: str, new: str, *,
-                   single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
-    """Keep every existing (old, new) pair and give unseen ``old`` ids the next free numbers.
-
-    New ids are numbered in ascending source-id order after the largest
-    surrogate id already given out, so surrogate ids never change once
-    assigned and downstream references stay valid across incremental runs.
+    cols = [col] if isinstance(col, str) else list(col)
+    group = [] if within is None else [within]
+    order = [F.col(c) for c in group] + [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in cols]
+    ranges = df.count() // rows_per_range + 2
+    path = new_work_dir(df.sparkSession, "numbered")
+    (df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+     .withColumn("_place", F.monotonically_increasing_id()).write.mode("append").parquet(path))
+    placed = (df.sparkSession.read.schema(T.StructType([*df.schema.fields, T.StructField("_place", T.LongType())])).parquet(path)
+              .withColumn("_range", F.shiftright("_place", ROW_BITS)))
+    counts = placed.groupBy("_range", *group).agg(F.count("*").alias("n"), F.min("_place").alias("first")).collect()
+    # The number of a row is its place less a shift, which holds for all rows of a range and group.
+    shifts, before = [], {}
+    for row in sorted(counts, key=lambda r: r["first"]):
+        key = row[within] if within else None
+        shifts.append((row["_range"], *([key] if within else []), row["first"] - before.get(key, 0) - 1))
+        before[key] = before.get(key, 0) + row["n"]
+    schema = T.StructType([T.StructField("_in", T.LongType())] + [T.StructField("_of", df.schema[g].dataType) for g in group]
+                          + [T.StructField("_shift", T.LongType())])
+    same = F.col("_range") == F.col("_in")
+    if within:
+        same &= F.col(within).eqNullSafe(F.col("_of"))
+    # One row per range and group, just counted: small enough for every task.
+    shift = F.broadcast(df.sparkSession.createDataFrame(shifts, schema))
+    return placed.join(shift, same).select(*df.columns, (F.col("_place") - F.col("_shift")).alias(out))
+
+
+def dense_ranks(df: DataFrame, ranks: Mapping[str, str], *, descending: bool = True,
+                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add, for each (value column, rank column) of ``ranks``, the dense rank of the value; NULLs share the last rank.
+
+    Values are whole numbers or doubles. The distinct values of all columns are
+    numbered in one go and joined back with null-safe equality; adaptive
+    execution splits a frequent value on the join.
     """
-    candidates = ids.select(old).where(F.col(old).isNotNull()).distinct()
-    if key_map is None:
-        return number_rows(candidates, old, new, single_task_limit=single_task_limit).select(old, new)
-    fresh = candidates.join(key_map.select(old), old, "left_anti")
-    top = key_map.agg(F.max(new)).first()[0] or 0
-    numbered = number_rows(fresh, old, "_local", single_task_limit=single_task_limit)
-    extended = numbered.select(old, (F.col("_local") + F.lit(top)).cast("long").alias(new))
-    return key_map.select(old, F.col(new).cast("long")).unionByName(extended)
+    field = {v: "_whole" if isinstance(df.schema[v].dataType, T.IntegralType) else "_real" for v in ranks}
+    entries = F.array(*[F.struct(F.lit(v).alias("_measure"),
+                                 (F.col(v) if field[v] == "_whole" else F.lit(None)).cast("long").alias("_whole"),
+                                 (F.col(v) if field[v] == "_real" else F.lit(None)).cast("double").alias("_real")) for v in ranks])
+    numbered = number_rows(df.select(F.inline(entries)).distinct(), ["_whole", "_real"], "_rank", within="_measure",
+                           descending=descending, rows_per_range=rows_per_range)
+    for value, rank in ranks.items():
+        own = numbered.where(F.col("_measure") == value).select(F.col(field[value]).alias("_value"), F.col("_rank").cast("int").alias(rank))
+        df = df.join(own, df[value].eqNullSafe(own["_value"])).drop("_value")
+    return df

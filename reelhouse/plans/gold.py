@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.rounding import rounded_mean, rounded_ratio, rounded_rating_mean, span_years
 from reelhouse.operators.dictionary import blind
-from reelhouse.operators.numbering import SINGLE_TASK_LIMIT, rank_table
+from reelhouse.operators.numbering import dense_ranks
 
 MEASURE_COLUMNS = ["total_budget_USD", "average_budget_USD", "total_revenue_USD", "average_revenue_USD",
                    "total_runtime_min", "average_runtime_min", "average_rating"]
@@ -170,17 +170,13 @@ def yearly_summary(silver) -> DataFrame:
             .orderBy("release_year"))
 
 
-def movies_ranked(silver, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+def movies_ranked(silver) -> DataFrame:
     ratings = silver.movie_ratings.where(F.col("vote_count") >= 10).select("movie_id", "vote_average")
     movies = silver.movie_infos.join(ratings, "movie_id").select(
         "title", F.col("budget").alias("budget_USD"), F.col("revenue").alias("revenue_USD"),
         (F.col("revenue") - F.col("budget")).alias("profit_USD"), F.col("vote_average").alias("average_rating"))
-    ranked = movies
-    for value, rank in [("budget_USD", "budget_rank"), ("revenue_USD", "revenue_rank"),
-                        ("profit_USD", "profit_rank"), ("average_rating", "rating_rank")]:
-        ranks = rank_table(movies, value, rank, descending=True, single_task_limit=single_task_limit)
-        ranks = ranks.withColumnRenamed(value, "_v")
-        ranked = ranked.join(ranks, ranked[value].eqNullSafe(ranks["_v"])).drop("_v")
+    ranked = dense_ranks(movies, {"budget_USD": "budget_rank", "revenue_USD": "revenue_rank",
+                                  "profit_USD": "profit_rank", "average_rating": "rating_rank"})
     return (ranked.select("title", "budget_USD", "budget_rank", "revenue_USD", "revenue_rank",
                           "profit_USD", "profit_rank", "average_rating", "rating_rank")
             .orderBy(F.col("revenue_USD").desc_nulls_last()))

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.json_lists import ELEMENT_FIELDS, json_integer, parse_list
 from reelhouse.operators.dictionary import blind, binary, build_dictionary, lookup_blind
+from reelhouse.operators.key_registry import KeyRegistry
 from reelhouse.operators.keys import ForeignKey
 from reelhouse.operators.merge import resolve_chains
-from reelhouse.operators.numbering import SINGLE_TASK_LIMIT, number_rows
+from reelhouse.operators.numbering import number_rows
 from reelhouse.plans.current import current_credit_versions, current_movie_versions
 from reelhouse.session import checkpoint_root, join_path, new_work_dir
 from reelhouse.sources.feeds import MOVIE_LIST_COLUMNS, Feeds
@@ -119,6 +120,12 @@ def rekey(df: DataFrame, old_col: str, key_map: DataFrame, map_old: str, map_new
     return joined.select(*cols)
 
 
+def with_parsed_lists(records: DataFrame) -> DataFrame:
+    """Movie or credit records with a column ``parsed_<field>`` for each of their list fields."""
+    fields = [c for c in records.columns if c in ELEMENT_FIELDS]
+    return records.select("*", *[parse_list(F.col(c), ELEMENT_FIELDS[c]).alias(f"parsed_{c}") for c in fields])
+
+
 class Silver:
     """Lazily built silver tables over one set of inputs.
 
@@ -127,6 +134,13 @@ class Silver:
     and the re-keying joins are skipped. Reports that output names and source
     ids only (the gold views and analytics) use this cheaper form; the
     published silver layer is always keyed.
+
+    With a ``key_registry``, movies, people, genres, keywords and companies keep
+    the surrogate ids that earlier runs gave them.
+
+    ``current_movies`` and ``current_credits``, if given, are written tables.
+    Lists that they hold in parsed form, as :func:`with_parsed_lists` adds
+    them, are not parsed again.
     """
 
     def __init__(self, spark: SparkSession, feeds: Feeds, *,
@@ -135,7 +149,7 @@ class Silver:
                  stage_root: str | None = None,
                  keyed: bool = True,
                  bundle_lists: bool = False,
-                 single_task_limit: int = SINGLE_TASK_LIMIT):
+                 key_registry: KeyRegistry | None = None):
         self.spark = spark
         self.feeds = feeds
         self._current_movies = current_movies
@@ -143,7 +157,7 @@ class Silver:
         self._stage_root = stage_root
         self.keyed = keyed
         self.bundle_lists = bundle_lists
-        self.single_task_limit = single_task_limit
+        self.key_registry = key_registry
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a shared intermediate result once and read it back.
@@ -161,11 +175,10 @@ class Silver:
     # ------------------------------------------------------------ inputs
     @cached_property
     def current_movies(self) -> DataFrame:
-        """Current movie versions, typed, staged once."""
-        base = self._current_movies
-        if base is None:
-            base = current_movie_versions(self.feeds.movie_feed)
-        return self._stage("current_movies", base)
+        """Current movie versions, typed, staged once unless they are given as a written table."""
+        if self._current_movies is not None:
+            return self._current_movies
+        return self._stage("current_movies", current_movie_versions(self.feeds.movie_feed))
 
     @cached_property
     def current_credits(self) -> DataFrame:
@@ -177,10 +190,11 @@ class Silver:
     def language_ids(self) -> DataFrame:
         return self.feeds.language_codes.select("language_id").distinct()
 
-    def _number(self, df: DataFrame, col: str, out: str, **kw) -> DataFrame:
-        if not self.keyed:
-            return df.withColumn(out, F.col(col))
-        return number_rows(df, col, out, single_task_limit=self.single_task_limit, **kw)
+    def _number(self, df: DataFrame, col: str, out: str) -> DataFrame:
+        """``df`` with a surrogate id: stored between runs, else numbered 1..n; the source id itself if not keyed."""
+        if self.key_registry:
+            return self._stage(f"{out}_stable", self.key_registry.number(df, col, out))
+        return number_rows(df, col, out) if self.keyed else df.withColumn(out, F.col(col))
 
     def _rekey(self, df: DataFrame, old_col: str, key_map: DataFrame, map_old: str, map_new: str,
                new_col: str) -> DataFrame:
@@ -192,7 +206,9 @@ class Silver:
         """(movie_id_old, parsed list) for one list field, parsed once and staged on first use."""
         cache = self.__dict__.setdefault("_parsed_lists", {})
         if field not in cache:
-            if self.bundle_lists:
+            if f"parsed_{field}" in self.current_movies.columns:
+                cache[field] = self.current_movies.select(F.col("id").alias("movie_id_old"), F.col(f"parsed_{field}").alias("parsed"))
+            elif self.bundle_lists:
                 cache[field] = self._movie_list_bundle.select("movie_id_old", F.col(field).alias("parsed"))
             else:
                 parsed = self.current_movies.select(F.col("id").alias("movie_id_old"),
@@ -244,8 +260,7 @@ class Silver:
         )
         with_lang = cleaned.join(known, cleaned["_lang"] == known["_known"], "left") \
             .withColumnRenamed("_known", "original_language_id").drop("_lang")
-        numbered = self._number(with_lang, "id", "movie_id")
-        return self._stage("movies_numbered", numbered) if self.keyed else numbered
+        return self._number(with_lang, "id", "movie_id")
 
     @cached_property
     def movie_infos(self) -> DataFrame:
@@ -296,7 +311,10 @@ class Silver:
     def _parsed_credits(self, field: str) -> DataFrame:
         """(movie_id_old, parsed cast or crew list), parsed once and staged on first use."""
         cache = self.__dict__.setdefault("_parsed_credit_lists", {})
-        if field not in cache and self.bundle_lists:
+        if field not in cache and f"parsed_{field}" in self.current_credits.columns:
+            cache[field] = self._credits_of_current_movies.select(F.col("movie_id").alias("movie_id_old"),
+                                                                  F.col(f"parsed_{field}").alias("parsed"))
+        elif field not in cache and self.bundle_lists:
             cache[field] = self._credit_list_bundle.select("movie_id_old", F.col(field).alias("parsed"))
         if field not in cache:
             parsed = self._credits_of_current_movies.select(

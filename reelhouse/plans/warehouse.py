@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.key_registry import KeyRegistry
 from reelhouse.operators.keys import cascade_delete, cascade_update, key_report
 from reelhouse.plans import gold
 from reelhouse.plans.bronze import bronze_credits, quarantine_bad_json, type_movies, typing_rejects
@@ -53,7 +54,8 @@ def count_rows(frames: dict[str, DataFrame], name_col: str) -> DataFrame:
 
 
 def materialize_silver(spark: SparkSession, feeds: Feeds, run_root: str, *,
-                       current: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+                       current: dict[str, DataFrame] | None = None,
+                       key_registry: KeyRegistry | None = None) -> dict[str, DataFrame]:
     """Write every silver table (and shared intermediates) under ``run_root``; return read-backs.
 
     Each written result replaces the lazy one in the builder, so later tables
@@ -63,7 +65,7 @@ def materialize_silver(spark: SparkSession, feeds: Feeds, run_root: str, *,
     current = current or {}
     silver = Silver(spark, feeds, current_movies=current.get("current_movies"),
                     current_credits=current.get("current_credits"),
-                    stage_root=join_path(run_root, "staging"), bundle_lists=True)
+                    stage_root=join_path(run_root, "staging"), bundle_lists=True, key_registry=key_registry)
     for name in SILVER_TABLES:
         silver.__dict__[name] = _write(getattr(silver, name), join_path(run_root, "silver", name))
     return {t: getattr(silver, t) for t in SILVER_TABLES}
@@ -108,14 +110,14 @@ class SilverTables:
 
 
 def build_silver(spark: SparkSession, feeds: Feeds, output_root: str, run_id: str | None = None, *,
-                 current: dict[str, DataFrame] | None = None) -> DataFrame:
+                 current: dict[str, DataFrame] | None = None, key_registry: KeyRegistry | None = None) -> DataFrame:
     """Write, check and publish the silver layer; return (table_name, row_count).
 
     Fails with :class:`KeyViolation` before publishing if any check counts a violation.
     """
     run_id = run_id or new_run_id()
     run_root = join_path(output_root, "runs", run_id)
-    tables = materialize_silver(spark, feeds, run_root, current=current)
+    tables = materialize_silver(spark, feeds, run_root, current=current, key_registry=key_registry)
     raise_on_violations(check_keys(tables))
     publish(spark, output_root, "silver", run_id, join_path(run_root, "silver"))
     return count_rows(tables, "table_name")

@@ -1,15 +1,16 @@
 """Exactly-once tables written micro-batch by micro-batch.
 
-Nothing is ever overwritten or deleted. Each attempt at a batch writes into
-its own new folder, and an append-only manifest (JSON lines) records the
-folder once its data is complete. Readers pick one recorded folder per batch
-(or per bucket), so a batch replayed after a failure by Structured
-Streaming's ``foreachBatch`` counts exactly once and a half-written attempt
-is never seen.
+Nothing is ever overwritten or deleted. Each attempt at a batch writes into a
+folder of its own, and an append-only manifest records it once its data is
+complete. Readers take the rows of one recorded attempt per batch, so a batch
+replayed after a failure by Structured Streaming's ``foreachBatch`` counts
+exactly once and a half-written attempt is never seen.
 
 :class:`BatchLog` appends rows (bronze tables, alerts). :class:`KeyedStore`
-keeps the current row per key: each key belongs to one hash bucket and a
-batch rewrites only the buckets it touches.
+keeps the current row per key: a batch appends only its own rows, and readers
+pick the current one of each key. Once the appended rows outnumber those of the
+last merged table, a new merged table is written, so the rows written stay in
+proportion to the rows received.
 """
 
 from __future__ import annotations
@@ -17,108 +18,99 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators.versions import latest_per_key
-from reelhouse.session import join_path
+from reelhouse.session import join_path, path_exists
 
-MANIFEST_SCHEMA = "batch_id long, bucket int, path string"
-
-
-def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    path = join_path(root, "manifest")
-    try:
-        df = spark.read.schema(MANIFEST_SCHEMA).json(path)
-        df.limit(1).collect()
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def _record(spark: SparkSession, root: str, entries: list[tuple[int, int, str]]) -> None:
-    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(join_path(root, "manifest"))
-
-
-def _attempt_folder(root: str, batch_id: int) -> str:
-    return join_path(root, "data", f"batch={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
+MANIFEST_SCHEMA = "batch long, attempt string, row_count long"
+# Appended batches after which a keyed store merges at the latest, so that readers open few folders.
+MOST_UNMERGED = 100
 
 
 class BatchLog:
     """An append-only table: each micro-batch's rows, counted once however often the batch is replayed."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None):
+        """Without a schema, batches are read as they were written."""
         self.spark = spark
         self.root = root
         self.schema = schema
 
+    def _folder(self, batch_id: int, attempt: str) -> str:
+        return join_path(self.root, "data", f"batch={batch_id}", f"attempt={attempt}")
+
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        folder = _attempt_folder(self.root, batch_id)
-        if self.schema is not None:
-            batch = batch.select(*[f.name for f in self.schema.fields])
-        batch.write.mode("errorifexists").parquet(folder)
-        _record(self.spark, self.root, [(batch_id, 0, folder)])
-
-    def read(self, latest_only: bool = False) -> DataFrame:
-        """All batches (one attempt each), or only the newest batch as a snapshot."""
-        manifest = _read_manifest(self.spark, self.root)
-        if manifest is None:
+        attempt, written = uuid.uuid4().hex, Observation()
+        batch = batch.select(*self.schema.names) if self.schema else batch
+        counted = batch.observe(written, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("errorifexists").parquet(self._folder(batch_id, attempt))
+        self.spark.createDataFrame([(batch_id, attempt, written.get["rows"])], MANIFEST_SCHEMA).coalesce(1) \
+            .write.mode("append").json(join_path(self.root, "manifest"))
+
+    def recorded(self) -> DataFrame:
+        """Every completed attempt: batch, attempt, row_count."""
+        path = join_path(self.root, "manifest")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).json(path)
+
+    def sizes(self, after: int = -1, before: int | None = None) -> dict[int, tuple[str, int]]:
+        """The attempt that counts and its rows, for a range of few batches."""
+        span = self.recorded().where(F.col("batch") > after)
+        if before is not None:
+            span = span.where(F.col("batch") < before)
+        return {batch: (attempt, rows) for batch, attempt, rows in sorted(span.collect())}
+
+    def read_some(self, sizes: dict[int, tuple[str, int]]) -> DataFrame:
+        if not sizes:
             return self.spark.createDataFrame([], self.schema)
-        per_batch = manifest.groupBy("batch_id").agg(F.max("path").alias("path"))
-        if latest_only:
-            per_batch = per_batch.orderBy(F.col("batch_id").desc()).limit(1)
-        paths = [r["path"] for r in per_batch.collect()]
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*paths)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*[self._folder(b, attempt) for b, (attempt, _) in sizes.items()])
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        own = self.recorded().groupBy(F.col("batch").alias("_batch")).agg(F.max("attempt").alias("_attempt"))
+        if own.isEmpty():
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+        rows = self.spark.read.schema(stored).parquet(join_path(self.root, "data"))
+        return rows.join(own, (rows["batch"] == own["_batch"]) & (rows["attempt"] == own["_attempt"])).select(*self.schema.names)
+
+    def latest(self) -> DataFrame:
+        """The rows of the newest batch, for tables that every batch writes anew."""
+        last = self.recorded().agg(F.max("batch")).first()[0]
+        return self.read_some({} if last is None else self.sizes(after=last - 1))
 
 
 class KeyedStore:
-    """Current row per key, ordered by ``order`` (greatest wins), in ``buckets`` hash buckets."""
+    """Current row per key, ordered by ``order`` (greatest wins)."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str],
-                 schema: T.StructType, buckets: int = 64):
-        self.spark = spark
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType):
         self.keys = list(keys)
         self.order = list(order)
-        self.schema = schema
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _paths(self, buckets: Sequence[int] | None, before: int | None) -> list[str]:
-        manifest = _read_manifest(self.spark, self.root)
-        if manifest is None:
-            return []
-        if before is not None:
-            manifest = manifest.where(F.col("batch_id") < F.lit(before))
-        if buckets is not None:
-            manifest = manifest.where(F.col("bucket").isin(list(buckets)))
-        latest = manifest.groupBy("bucket").agg(F.max(F.struct("batch_id", "path")).alias("m"))
-        return [join_path(r["m"]["path"], f"_bucket={r['bucket']}") for r in latest.collect()]
-
-    def read(self, buckets: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
-        """The current rows (optionally of some buckets, as stored before batch ``before``)."""
-        paths = self._paths(buckets, before)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        self.received = BatchLog(spark, join_path(root, "received"), schema)
+        self.merged = BatchLog(spark, join_path(root, "merged"), schema)
+
+    def _parts(self, before: int | None = None) -> tuple[dict[int, tuple[str, int]], dict[int, tuple[str, int]]]:
+        """The last merged table, and what was received since."""
+        merges = self.merged.sizes(before=before)
+        last = max(merges, default=-1)
+        return {last: merges[last]} if merges else {}, self.received.sizes(after=last, before=before)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those as stored before batch ``before``."""
+        merged, since = self._parts(before)
+        if not since:
+            return self.merged.read_some(merged)
+        return latest_per_key(self.merged.read_some(merged).unionByName(self.received.read_some(since)), self.keys, self.order)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert a micro-batch: per key, keep the greatest of the stored and the new rows."""
-        latest = latest_per_key(batch.select(*[f.name for f in self.schema.fields]), self.keys, self.order)
-        incoming_path = join_path(self.root, "incoming", f"batch={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
-        latest.withColumn("_bucket", self._bucket()).write.mode("errorifexists").parquet(incoming_path)
-        incoming = self.spark.read.parquet(incoming_path)
-        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        existing = self.read(touched, before=batch_id)
-        merged = latest_per_key(existing.unionByName(incoming.drop("_bucket")), self.keys, self.order)
-        folder = _attempt_folder(self.root, batch_id)
-        merged.withColumn("_bucket", self._bucket()).write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
-        _record(self.spark, self.root, [(batch_id, b, folder) for b in touched])
+        """Upsert a micro-batch: per key, the greatest of the stored and the new rows counts."""
+        self.received.append(latest_per_key(batch.select(*self.received.schema.names), self.keys, self.order), batch_id)
+        merged, since = self._parts()
+        new, old = (sum(rows for _, rows in part.values()) for part in (since, merged))
+        if new > old or len(since) > MOST_UNMERGED:
+            self.merged.append(self.read(), batch_id)

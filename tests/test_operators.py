@@ -9,27 +9,27 @@ from pyspark.sql import functions as F
 import model
 from reelhouse.operators.keys import ForeignKey, cascade_delete, cascade_update, key_report
 from reelhouse.operators.merge import resolve_chains
-from reelhouse.operators.numbering import dense_rank, number_rows
+from reelhouse.operators.numbering import dense_ranks, number_rows
 from reelhouse.operators.ordered import max_before
 from reelhouse.session import checkpoint_root
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_bucketed_numbering_equals_single_window(spark, descending):
+def test_numbering_equals_sorting(spark, descending):
     rng = random.Random(3)
     values = rng.sample(range(-10**12, 10**12), 3000) + [2**62, -(2**62)]
     df = spark.createDataFrame([(v,) for v in values], "v long").repartition(7)
-    bucketed = number_rows(df, "v", "n", descending=descending, single_task_limit=10, rows_per_bucket=100)
-    got = {r["v"]: r["n"] for r in bucketed.collect()}
+    numbered = number_rows(df, "v", "n", descending=descending, rows_per_range=100)
+    got = {r["v"]: r["n"] for r in numbered.collect()}
     order = sorted(values, reverse=descending)
     assert got == {v: i + 1 for i, v in enumerate(order)}
 
 
-def test_bucketed_numbering_of_text_with_nulls(spark):
+def test_numbering_of_text_with_nulls(spark):
     names = [f"name-{i:05d}" for i in range(800)] + ["Ärger", "zebra", "Zebra", "", " "]
     rows = [(n,) for n in names] + [(None,)]
     df = spark.createDataFrame(rows, "s string")
-    got = {r["s"]: r["n"] for r in number_rows(df, "s", "n", single_task_limit=5, rows_per_bucket=50).collect()}
+    got = {r["s"]: r["n"] for r in number_rows(df, "s", "n", rows_per_range=50).collect()}
     expected = {v: i + 1 for i, v in enumerate(sorted(names))}
     expected[None] = len(names) + 1
     assert got == expected
@@ -39,7 +39,7 @@ def test_dense_rank_matches_spark_window_and_puts_nulls_last(spark):
     rng = random.Random(5)
     values = [rng.choice([None, 10.0, 20.0, 30.0, 30.0, 5.5, 7.25]) for _ in range(500)] + [None, 30.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
-    ours = dense_rank(df, "v", "r", single_task_limit=2, rows_per_bucket=2)
+    ours = dense_ranks(df, {"v": "r"}, rows_per_range=2)
     ref = df.withColumn("r2", F.dense_rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
     joined = ours.join(ref.select("i", "r2"), "i")
     assert joined.where(F.col("r") != F.col("r2")).count() == 0
@@ -48,7 +48,7 @@ def test_dense_rank_matches_spark_window_and_puts_nulls_last(spark):
 
 def test_budget_ranks_example(spark):
     df = spark.createDataFrame([(1, 30), (2, 30), (3, 20), (4, None)], "i int, b long")
-    got = {r["i"]: r["r"] for r in dense_rank(df, "b", "r").collect()}
+    got = {r["i"]: r["r"] for r in dense_ranks(df, {"b": "r"}).collect()}
     assert got == {1: 1, 2: 1, 3: 2, 4: 3}
 
 
@@ -133,17 +133,20 @@ def test_max_before_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 3])
-def test_extend_key_map_keeps_old_ids_and_appends_new_ones(spark, limit):
-    from reelhouse.operators.numbering import extend_key_map
-    first = spark.createDataFrame([(v,) for v in [50, 10, 30, 10, None]], "source_id long")
-    key_map = extend_key_map(None, first, "source_id", "surrogate_id", single_task_limit=limit)
-    assert sorted(tuple(r) for r in key_map.collect()) == [(10, 1), (30, 2), (50, 3)]
-    later = spark.createDataFrame([(v,) for v in [5, 30, 40, 60, 50, 5]], "source_id long")
-    extended = {r[0]: r[1] for r in extend_key_map(key_map, later, "source_id", "surrogate_id",
-                                                   single_task_limit=limit).collect()}
-    # Old ids never move; unseen ids (even smaller ones) get the next numbers in source-id order.
-    assert extended == {10: 1, 30: 2, 50: 3, 5: 4, 40: 5, 60: 6}
+def test_stored_keys_never_move_and_new_ones_come_last(spark, tmp_path):
+    from reelhouse.operators.key_registry import KeyRegistry
+
+    def numbered(run, ids):
+        df = spark.createDataFrame([(v,) for v in ids], "id long")
+        return {r[0]: r[1] for r in KeyRegistry(spark, str(tmp_path), run).number(df, "id", "key").collect()}
+
+    assert numbered(1, []) == {}
+    assert numbered(1, [50, 10, 30, 10]) == {10: 1, 30: 2, 50: 3}
+    # Unseen ids, even smaller ones, get the next numbers; 10 is gone but keeps its number.
+    assert numbered(2, [5, 30, 40, 60, 50, 5]) == {30: 2, 50: 3, 5: 4, 40: 5, 60: 6}
+    assert numbered(3, [10, 70]) == {10: 1, 70: 7}
+    stored = sorted(tuple(r) for r in KeyRegistry(spark, str(tmp_path), 4).pairs("key").collect())
+    assert stored == [(5, 4, 2), (10, 1, 1), (30, 2, 1), (40, 5, 2), (50, 3, 1), (60, 6, 2), (70, 7, 3)]
 
 
 def test_rekey_fails_on_a_source_id_without_surrogate(spark):

@@ -46,9 +46,9 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, odd_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_large_numbering_avoids_a_single_partition_window(spark):
+def test_numbering_avoids_a_single_partition(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("v")).distinct()
-    numbered = number_rows(df, "v", "n", single_task_limit=100, rows_per_bucket=500)
+    numbered = number_rows(df, "v", "n", rows_per_range=500)
     plan = executed_plan(numbered)
     assert "SinglePartition" not in plan
     assert numbered.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (1, df.count(), df.count())
