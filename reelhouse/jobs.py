@@ -9,11 +9,12 @@ checkpoint folder and never touch the input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.plans import analytics, bronze, current, feed_checks, gold, round_trip, warehouse
+from reelhouse.plans import analytics, archive, bronze, current, feed_checks, gold, links, round_trip, stored_profile, warehouse
 from reelhouse.plans.silver import Silver
 from reelhouse.session import new_work_dir
-from reelhouse.sources.feeds import read_feeds
+from reelhouse.sources.feeds import read_feeds, read_table
 
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
@@ -42,6 +43,16 @@ def csv_delivery_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return round_trip.csv_round_trip(spark, read_feeds(spark, folder).movie_feed, new_work_dir(spark, "round-trip"))
 
 
+def movie_feed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed movie rows from the archived CSV files, one per record, written as a bronze table."""
+    return archive.load_movie_files(spark, read_table(spark, folder, "catalogue_files"), new_work_dir(spark, "archive"))
+
+
+def build_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both raw tables from the archived CSV files; report files, records and irregular records per source file."""
+    return archive.build_raw_tables(spark, read_table(spark, folder, "catalogue_files"), new_work_dir(spark, "archive"))
+
+
 def typing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Raw movie values that were present but could not be typed (they would silently become NULL)."""
     return bronze.typing_rejects(read_feeds(spark, folder).movie_feed)
@@ -180,6 +191,13 @@ def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.rebuild_warehouse(spark, read_feeds(spark, folder), new_work_dir(spark, "warehouse"))
 
 
+def published_warehouse_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls and distinct values of every published column, read in a session that did not build the warehouse."""
+    output_root = new_work_dir(spark, "warehouse")
+    warehouse.rebuild_warehouse(spark, read_feeds(spark, folder), output_root)
+    return stored_profile.profile_warehouse(spark.newSession(), output_root)
+
+
 def cascade_delete_language(spark: SparkSession, folder: str, code: str = "fr") -> DataFrame:
     """Delete a language from silver with everything that depends on it; sizes before and after."""
     out = new_work_dir(spark, "cascade")
@@ -314,3 +332,20 @@ def approx_budget_quantiles_per_year(spark: SparkSession, folder: str) -> DataFr
 def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Keywords attached to at least half a percent of all movie-keyword links."""
     return analytics.approx_top_keywords(_report_silver(spark, folder))
+
+
+# ---------------------------------------------------------------- links between movies and people
+def actor_separation(spark: SparkSession, folder: str, start: int | None = None) -> DataFrame:
+    """Degrees of separation of every actor from one person, by default the one with the most movies."""
+    silver = _report_silver(spark, folder)
+    degrees = links.degrees_of_separation(spark, silver.movie_cast, start)
+    return degrees.join(silver.people.select("people_id", "people_name"), "people_id").select(
+        F.col("people_id").alias("people_id_old"), "people_name", "degrees")
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies most similar to each movie by their keywords, rare keywords counting more."""
+    silver = _report_silver(spark, folder)
+    found = links.most_similar(spark, silver.movie_keywords.select(F.col("movie_id").alias("item"), F.col("keyword_id").alias("feature")),
+                               silver.current_movies.count())
+    return found.select(F.col("item").alias("movie_id_old"), F.col("similar").alias("similar_id_old"), "position", "similarity")

@@ -55,7 +55,17 @@ COMPANY_MERGES_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+# Older titles: whole CSV files, one per row.
+CATALOGUE_FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
+    "catalogue_files": CATALOGUE_FILES_SCHEMA,
     "movie_feed": MOVIE_FEED_SCHEMA,
     "credit_feed": CREDIT_FEED_SCHEMA,
     "language_codes": LANGUAGE_CODES_SCHEMA,
