@@ -16,7 +16,7 @@ def plain_degrees(cast, start):
         people.setdefault(person, set()).add(movie)
     degrees, frontier = {start: 0}, [start]
     while frontier:
-        frontier = {q for p in frontier for m in people[p] for q in movies[m] if q not in degrees}
+        frontier = {q for p in frontier for m in people.get(p, ()) for q in movies[m] if q not in degrees}
         degrees |= dict.fromkeys(frontier, max(degrees.values()) + 1)
     return {p: degrees.get(p) for p in people}
 
