@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import analytics, archive, bronze, current, feed_checks, gold, links, round_trip, stored_profile, warehouse
+from reelhouse.plans import analytics, archive, bronze, current, feed_checks, gold, links, round_trip, stored_profile, tagging, warehouse
 from reelhouse.plans.silver import Silver
 from reelhouse.session import new_work_dir
 from reelhouse.sources.feeds import read_feeds, read_table
@@ -295,8 +295,10 @@ def department_job_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_profile_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """One denormalized row per movie with its genres, companies, countries, languages and directors."""
-    return analytics.movie_profile_wide(_report_silver(spark, folder))
+    """One denormalized row per movie with its genres, companies, countries, languages and directors, written as a table."""
+    path = new_work_dir(spark, "movie-profile")
+    analytics.movie_profile_wide(_report_silver(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def language_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,3 +351,10 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     found = links.most_similar(spark, silver.movie_keywords.select(F.col("movie_id").alias("item"), F.col("keyword_id").alias("feature")),
                                silver.current_movies.count())
     return found.select(F.col("item").alias("movie_id_old"), F.col("similar").alias("similar_id_old"), "position", "similarity")
+
+
+def missing_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords that a movie's title, tagline or overview mentions but its keyword list lacks."""
+    silver = _report_silver(spark, folder)
+    found = tagging.missing_keywords(silver.movie_infos, silver.keywords, silver.movie_keywords)
+    return found.select(F.col("movie_id").alias("movie_id_old"), F.col("keyword_id").alias("keyword_id_old"), "mention_count")
