@@ -53,6 +53,11 @@ def build_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return archive.build_raw_tables(spark, read_table(spark, folder, "catalogue_files"), new_work_dir(spark, "archive"))
 
 
+def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver and gold over the live feeds and the archived CSV files; what became of each file's records."""
+    return archive.backfill_archive(spark, read_feeds(spark, folder), read_table(spark, folder, "catalogue_files"), new_work_dir(spark, "backfill"))
+
+
 def typing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Raw movie values that were present but could not be typed (they would silently become NULL)."""
     return bronze.typing_rejects(read_feeds(spark, folder).movie_feed)

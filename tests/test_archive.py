@@ -73,3 +73,23 @@ def test_raw_tables_are_replaced_and_reported(spark, files, tmp_path):
     tables = raw_tables(spark, str(tmp_path))
     assert {name: t.count() for name, t in tables.items()} == {"raw_infos": 3, "raw_credits": 4}
     assert {tuple(r) for r in tables["raw_credits"].collect()} == {(7, "T", "[]", '[{"id": 1}]', "c1"), (8, "U", "[]", "", "c1")}
+
+
+def test_backfill_accounts_for_every_record(spark, small_dir, tmp_path):
+    """A newer and an older version of a live movie, one without a number, a repeated file and a header."""
+    import os
+    from datetime import datetime
+    from reelhouse.plans.archive import backfill_archive
+    from reelhouse.plans.warehouse import published_path, read_silver
+    from reelhouse.sources.feeds import read_feeds
+    feeds = read_feeds(spark, os.path.join(os.path.dirname(small_dir), "sf0.001"))
+    known = feeds.movie_feed.agg(F.min("id")).first()[0]
+    line = lambda i, title: ",".join({"id": str(i), "title": title}.get(name, "") for name in MOVIE_FILE_FIELDS)
+    rows = [("movies", "a/new", datetime(2030, 1, 1), f"h\n{line(known, 'Newest')}\n{line('x', 'No number')}\n{line(-5, 'Only here')}\n"),
+            ("movies", "a/old", datetime(1990, 1, 1), f"h\n{line(known, 'Oldest')}\n{line('', 'No id')}"),
+            ("movies", "a/none", datetime(1990, 1, 1), "h\n"), ("credits", "a/credits", datetime(2030, 1, 1), "h\n-5,T,[],[]")]
+    files = spark.createDataFrame(rows + rows[:1], "feed string, source_file string, delivered_at timestamp, content string")
+    found = {r["source_file"]: tuple(r)[2:] for r in backfill_archive(spark, feeds, files, str(tmp_path)).collect()}
+    assert found == {"a/new": (6, 2, 2, 2), "a/old": (2, 0, 1, 1), "a/none": (0, 0, 0, 0), "a/credits": (1, 1, 0, 0)}
+    movies = read_silver(spark, published_path(spark, str(tmp_path), "silver"))["movie_infos"]
+    assert {r[0] for r in movies.where(F.col("movie_id_old").isin(known, -5)).select("title").collect()} == {"Newest", "Only here"}
