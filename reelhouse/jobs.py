@@ -363,3 +363,8 @@ def missing_keywords(spark: SparkSession, folder: str) -> DataFrame:
     silver = _report_silver(spark, folder)
     found = tagging.missing_keywords(silver.movie_infos, silver.keywords, silver.movie_keywords)
     return found.select(F.col("movie_id").alias("movie_id_old"), F.col("keyword_id").alias("keyword_id_old"), "mention_count")
+
+
+def estimated_revenues(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie's revenue and an estimate of it that doesn't rest on the revenue itself."""
+    return analytics.estimated_revenues(_report_silver(spark, folder))

@@ -219,3 +219,26 @@ def approx_top_keywords(silver: Silver) -> DataFrame:
     heavy = counts.where(F.col("n") >= F.lit(total * HEAVY_HITTER_SHARE))
     return heavy.join(silver.keywords, "keyword_id").select(
         "keyword_id_old", "keyword_name", F.col("n").cast("double").alias("est_count"))
+
+
+def estimated_revenues(silver) -> DataFrame:
+    """Every movie's revenue and an estimate of it from the others' budgets and revenues.
+
+    Revenues follow budgets by a line through their logarithms, fitted to all
+    other movies: the sums for the fit are taken once, and each movie's own part
+    is taken out again. A movie without a budget gets the others' typical
+    revenue. Sums are of decimals, so the order of rows changes nothing.
+    """
+    movies = silver.movie_infos.select("movie_id_old", F.col("revenue").alias("revenue_USD"),
+                                       F.when(F.col("revenue") > 0, F.log("revenue")).alias("y"), F.when(F.col("budget") > 0, F.log("budget")).alias("x"))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    parts = {"all": F.when(F.col("y").isNotNull(), 1.0), "all_y": F.col("y"), "n": F.when(both, 1.0), "sx": F.when(both, F.col("x")),
+             "sy": F.when(both, F.col("y")), "sxx": F.col("x") * F.col("x") * F.when(both, 1.0), "sxy": F.col("x") * F.col("y")}
+    exact = {name: F.coalesce(part, F.lit(0.0)).cast("decimal(28,12)") for name, part in parts.items()}
+    totals = movies.agg(*[F.coalesce(F.sum(part), F.lit(0)).alias(name) for name, part in exact.items()]).first()
+    rest = {name: (F.lit(totals[name]) - part).cast("double") for name, part in exact.items()}
+    spread = rest["n"] * rest["sxx"] - rest["sx"] * rest["sx"]
+    slope = (rest["n"] * rest["sxy"] - rest["sx"] * rest["sy"]) / spread
+    line = F.when(F.col("x").isNotNull() & (rest["n"] > 1) & (spread > 1e-6), rest["sy"] / rest["n"] + slope * (F.col("x") - rest["sx"] / rest["n"]))
+    typical = F.when(rest["all"] > 0, rest["all_y"] / rest["all"])
+    return movies.select("movie_id_old", "revenue_USD", F.exp(F.coalesce(line, typical)).alias("estimate_USD"))
