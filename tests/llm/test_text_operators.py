@@ -226,6 +226,17 @@ def test_toxicity_learns_from_labels(spark):
     assert {r["doc_id"]: r["predicted"] for r in rows} == {i: i % 2 if i < 200 else 0 for i, _ in texts}
 
 
+def test_harmless_phrases_and_short_words(spark):
+    """All words are made up for the test: 'grobnar' and 'zug' are insults, but a 'grobnar bridge' is a kind of bridge."""
+    from reelhouse.llm.toxicity import learn_and_score
+    said = {0: " a grobnar bridge over", 1: " you grobnar you", 2: " such a zug here", 3: " zugzug"}
+    texts = [(i, prose(i, 40) + said[i % 4] + " " + prose(-i, 5)) for i in range(400)]
+    labels = [(i, int(i % 4 in (1, 2))) for i in range(400)]
+    rows = learn_and_score(spark, spark.createDataFrame(texts, "doc_id long, text string"),
+                           spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    assert {r["doc_id"]: r["predicted"] for r in rows} == dict(labels)
+
+
 def test_pipeline_keeps_clean_documents(spark, stored):
     import corpus_pipeline
     rows = corpus_pipeline.run(spark, stored).select("doc_id", "text", "mix_slot").collect()
