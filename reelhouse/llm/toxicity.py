@@ -121,8 +121,9 @@ def _term_counter(lengths: range):
                     if toxic:
                         documents.update(own.keys())
                 terms = list(uses[0].keys() | uses[1].keys())
-                yield pd.DataFrame({"term": terms, "toxic": [uses[1][t] for t in terms],
-                                    "clean": [uses[0][t] for t in terms], "documents": [documents[t] for t in terms]})
+                if terms:
+                    yield pd.DataFrame({"term": terms, "toxic": [uses[1][t] for t in terms],
+                                        "clean": [uses[0][t] for t in terms], "documents": [documents[t] for t in terms]})
     return count
 
 
@@ -147,7 +148,9 @@ def _phrase_counter(terms: dict[str, float]):
                             uses.setdefault((f" {words[i - 1]} {word} ", after + 1), [0, 0])[toxic] += 1
                         if words[i + 1]:
                             uses.setdefault((f" {word} {words[i + 1]} ", after + 2 + len(words[i + 1])), [0, 0])[toxic] += 1
-            yield pd.DataFrame([(phrase, back, n[1], n[0]) for (phrase, back), n in uses.items()], columns=["term", "back", "toxic", "clean"])
+            if uses:
+                yield pd.DataFrame([(phrase, back, n[1], n[0]) for (phrase, back), n in uses.items()],
+                                   columns=["term", "back", "toxic", "clean"])
     return count
 
 
