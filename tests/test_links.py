@@ -75,3 +75,10 @@ def test_column_profile(spark):
     found = {(r[0], r[1], r[2]): tuple(r)[3:] for r in profile_columns({("x", "t"): df, ("y", "e"): df.select("id").limit(0)}).collect()}
     assert found == {("x", "t", "id"): (5, 0, 5), ("x", "t", "s"): (5, 1, 3), ("x", "t", "n"): (5, 5, 0), ("x", "t", "d"): (5, 1, 3),
                      ("y", "e", "id"): (0, 0, 0)}
+
+
+def test_items_are_compared_where_they_meet(spark):
+    """Candidates are not joined to the features of both items once more."""
+    links = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "item long, feature long")
+    plan = most_similar(spark, links, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
