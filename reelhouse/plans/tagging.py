@@ -26,8 +26,9 @@ def missing_keywords(movies: DataFrame, keywords: DataFrame, movie_keywords: Dat
 
     Words are compared without case and accents. Keywords with the same words
     are one, named by the smallest id. Every run of as many words as some keyword
-    has is looked up among the keywords by equality, after equal runs of a movie
-    have been counted, so neither a common word nor a long text multiplies rows.
+    has is looked up among the keywords by equality, once for all texts. Only the
+    spellings that name a keyword are then sought in the texts, so the common words
+    of all movies never meet in one task.
     """
     named = keywords.select("keyword_id", words_of(F.col("keyword_name")).alias("words")).where(F.size("words") > 0)
     named = named.select("keyword_id", F.size("words").alias("n"), F.array_join("words", " ").alias("name"))
@@ -38,9 +39,10 @@ def missing_keywords(movies: DataFrame, keywords: DataFrame, movie_keywords: Dat
     texts = movies.select("movie_id", F.explode(F.array("title", "tagline", "overview")).alias("text"))
     texts = texts.select("movie_id", F.explode(F.array(words_of(F.col("text")))).alias("words"))
     runs = F.concat(F.array().cast("array<string>"), *[runs_of("words", n) for n in lengths])
-    counted = texts.select("movie_id", F.explode(runs).alias("run")).groupBy("movie_id", "run").agg(F.count("*").alias("n"))
-    mentions = (counted.join(known.select("key", "named_by"), blind(F.col("run")) == F.col("key"))
-                .groupBy("movie_id", "named_by").agg(F.sum("n").alias("mention_count")))
+    found = texts.select("movie_id", F.explode(runs).alias("run"))
+    spellings = found.select("run").distinct().join(known.select("key", "named_by"), blind(F.col("run")) == F.col("key")).select("run", "named_by")
+    # As many rows as keywords have spellings in the texts: small enough for every task.
+    mentions = found.join(F.broadcast(spellings), "run").groupBy("movie_id", "named_by").agg(F.count("*").alias("mention_count"))
     names = named.select("keyword_id", blind(F.col("name")).alias("own"))
     owned = (movie_keywords.join(names, "keyword_id").join(known.select("key", "named_by"), F.col("own") == F.col("key"))
              .select("movie_id", "named_by").distinct())

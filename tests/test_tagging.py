@@ -45,3 +45,13 @@ def test_titles_are_announced_once(spark, tmp_path):
             known.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]).write.mode("append").parquet(path)
         titles = stream_complete_titles(spark, movies, credits, str(tmp_path / "out"))
     assert sorted(tuple(r) for r in titles.collect()) == [(1, day(0), day(3), day(3)), (2, day(0), day(7), day(7)), (3, day(5), day(0), day(5))]
+
+
+def test_words_that_name_no_keyword_stay_in_their_task(spark):
+    """Runs of words are looked up in a small table of spellings; no join deals out the words of all movies."""
+    movies = spark.createDataFrame([(1, "the sea", None, "the old sea")], "movie_id long, title string, tagline string, overview string")
+    keywords = spark.createDataFrame([(7, "Sea")], "keyword_id long, keyword_name string")
+    found = missing_keywords(movies, keywords, spark.createDataFrame([], "movie_id long, keyword_id long"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
