@@ -180,3 +180,8 @@ def test_list_validation_agrees_with_python_json_on_damaged_text(spark):
     got = [r[0] for r in df.select(is_bad_list(F.col("t"), parsed)).collect()]
     mismatches = [v for v, bad in zip(values, got) if bad != (model.parse_list(v) == "BAD")]
     assert mismatches == []
+
+
+def test_a_list_field_is_parsed_once(spark):
+    parsed = spark.createDataFrame([('[{"id": 1}]',)], "text string").select(parse_list(F.col("text"), ["id"]).alias("p"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
