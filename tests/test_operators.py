@@ -159,3 +159,16 @@ def test_rekey_fails_on_a_source_id_without_surrogate(spark):
     bad = spark.createDataFrame([(2, "x")], "src long, v string")
     with pytest.raises(Exception, match="no surrogate id"):
         rekey(bad, "src", key_map, "old", "new", "id").collect()
+
+
+def test_numbering_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(x: int) -> int:
+        seen.add(1)
+        return x
+
+    rows = spark.range(50).select(F.udf(noted, "long")("id").alias("x"))
+    numbered = number_rows(rows, "x", "n", rows_per_range=20)
+    assert sorted(map(tuple, numbered.collect())) == [(i, i + 1) for i in range(50)]
+    assert seen.value == 50
