@@ -172,3 +172,8 @@ def test_numbering_computes_its_rows_once(spark):
     numbered = number_rows(rows, "x", "n", rows_per_range=20)
     assert sorted(map(tuple, numbered.collect())) == [(i, i + 1) for i in range(50)]
     assert seen.value == 50
+
+
+def test_key_checks_shuffle_numbers_for_their_names(spark, tiny_tables):
+    plan = key_report(tiny_tables, PKS, EDGES)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS check#" in plan
