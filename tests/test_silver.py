@@ -4,7 +4,7 @@ import pytest
 
 from feed_tables import rows_of
 import model
-from reelhouse.plans.silver import Silver
+from reelhouse.plans.silver import Silver, repeats_person
 from reelhouse.sources.feeds import read_feeds
 from silver_model import Expected
 
@@ -75,3 +75,9 @@ def test_merge_chains(built):
     s, e = built
     got = {r["old_id"]: (r["final_id"], r["hops"], r["in_cycle"]) for r in s.merge_chains.collect()}
     assert got == model.resolve_chains(e.merges)
+
+
+def test_lists_that_repeat_a_person_are_told_apart(spark):
+    lists = [["7", "8"], ["7", "07"], ["x", None], []]
+    rows = spark.createDataFrame([(i, [(p,) for p in ids]) for i, ids in enumerate(lists)], "i int, el array<struct<id string>>")
+    assert [r[0] for r in rows.orderBy("i").select(repeats_person(rows["el"])).collect()] == [False, True, True, False]
