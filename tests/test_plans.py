@@ -52,3 +52,9 @@ def test_numbering_avoids_a_single_partition(spark):
     plan = executed_plan(numbered)
     assert "SinglePartition" not in plan
     assert numbered.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (1, df.count(), df.count())
+
+
+def test_reports_by_source_id_write_no_people_table(spark, odd_dir):
+    silver = Silver(spark, read_feeds(spark, odd_dir), keyed=False)
+    assert silver.movie_cast.columns == ["movie_id", "people_id", "character_name"]
+    assert "people" not in silver.__dict__
