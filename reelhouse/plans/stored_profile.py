@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.plans.warehouse import open_warehouse, published_path, read_silver
 
@@ -16,20 +17,25 @@ TABLE = ["layer", "table_name", "column_name"]
 def profile_columns(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct values of every column of every (layer, table).
 
-    All columns are counted together: each value becomes a digest, and equal
-    ones are added up before and after a single exchange, so a column with few
-    values moves few rows. Text is compared exactly.
+    All columns are counted together, each under a number: whole numbers as they
+    are, other values as digests. Equal ones are added up before and after a
+    single exchange, so a column with few values moves few rows. Text is
+    compared exactly.
     """
     spark = next(iter(tables.values())).sparkSession
-    cells = [df.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.unhex(F.md5(F.col(c).cast("string"))).alias("value")) for c in df.columns])))
-        for (layer, name), df in tables.items()]
-    values = reduce(DataFrame.unionByName, cells).groupBy(*TABLE, "value").agg(F.count("*").alias("n"))
-    counted = values.groupBy(*TABLE).agg(F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
-                                         F.count("value").alias("distinct_count"))
-    columns = spark.createDataFrame([(layer, name, c) for (layer, name), df in tables.items() for c in df.columns],
-                                    ", ".join(f"{c} string" for c in TABLE))
-    return columns.join(counted, TABLE, "left").fillna(0)
+    columns = [(*table, c) for table, df in tables.items() for c in df.columns]
+
+    def cell(df: DataFrame, table: tuple[str, str], c: str) -> Column:
+        whole = isinstance(df.schema[c].dataType, T.IntegralType)
+        return F.struct(F.lit(columns.index((*table, c))).alias("column"), (F.col(c) if whole else F.lit(None)).cast("long").alias("number"),
+                        (F.lit(None).cast("binary") if whole else F.unhex(F.md5(F.col(c).cast("string")))).alias("digest"))
+    cells = [df.select(F.inline(F.array(*[cell(df, table, c) for c in df.columns]))) for table, df in tables.items()]
+    values = reduce(DataFrame.unionByName, cells).groupBy("column", "number", "digest").agg(F.count("*").alias("n"))
+    is_null = F.col("number").isNull() & F.col("digest").isNull()
+    counted = values.groupBy("column").agg(F.sum("n").alias("row_count"), F.sum(F.when(is_null, F.col("n"))).alias("null_count"),
+                                           F.count_if(~is_null).alias("distinct_count"))
+    named = spark.createDataFrame([(i, *column) for i, column in enumerate(columns)], "column int, " + ", ".join(f"{c} string" for c in TABLE))
+    return named.join(counted, "column", "left").drop("column").fillna(0)
 
 
 def profile_warehouse(spark: SparkSession, output_root: str) -> DataFrame:

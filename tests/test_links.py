@@ -82,3 +82,10 @@ def test_items_are_compared_where_they_meet(spark):
     links = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "item long, feature long")
     plan = most_similar(spark, links, 3)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_profile_moves_whole_numbers_as_they_are(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None), (None, "A")], "id long, name string")
+    profile = profile_columns({("x", "t"): df})
+    assert "hashpartitioning(column#" in profile._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r)[2:] for r in profile.collect()) == [("id", 3, 1, 1), ("name", 3, 1, 2)]
