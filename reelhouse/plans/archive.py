@@ -9,7 +9,7 @@ from reelhouse.functions.typing import whole_number
 from reelhouse.plans.bronze import MOVIE_TYPED_FIELDS
 from reelhouse.plans.current import current_credit_versions, current_movie_versions
 from reelhouse.plans.warehouse import build_silver, new_run_id, open_warehouse, publish, published_path
-from reelhouse.session import join_path
+from reelhouse.session import join_path, write_table
 from reelhouse.sources.feeds import CREDIT_FEED_SCHEMA, MOVIE_FEED_SCHEMA, MOVIE_TEXT_COLUMNS, Feeds
 from reelhouse.sources.file_text import field, read_records
 
@@ -98,7 +98,7 @@ def backfill_archive(spark: SparkSession, feeds: Feeds, files: DataFrame, output
     run_id = new_run_id()
     root = join_path(output_root, "runs", run_id)
     known = files.where(F.col("feed").isin(*RAW_TABLES)).select("feed", "source_file", "delivered_at", "content")
-    read_records(known).write.parquet(join_path(root, "records"))
+    write_table(read_records(known), join_path(root, "records"))
     records = spark.read.parquet(join_path(root, "records"))
     parts = {"movies": (MOVIE_FILE_FIELDS, "id", feeds.movie_feed, MOVIE_FEED_SCHEMA.names, current_movie_versions),
              "credits": (CREDIT_FILE_FIELDS, "movie_id", feeds.credit_feed, CREDIT_FEED_SCHEMA.names, current_credit_versions)}
@@ -106,11 +106,11 @@ def backfill_archive(spark: SparkSession, feeds: Feeds, files: DataFrame, output
     for feed, (names, key, live, columns, versions) in parts.items():
         archived = _delivered(records.where(F.col("feed") == feed), names, key, columns).where(F.col(key).isNotNull())
         path = join_path(root, f"current_{feed}")
-        versions(live.select(*columns).unionByName(archived)).write.parquet(path)
+        write_table(versions(live.select(*columns).unionByName(archived)), path)
         current[f"current_{feed}"] = spark.read.parquet(path)
         chosen.append(current[f"current_{feed}"].groupBy("source_file").agg(F.count("*").alias("chosen")).withColumn("feed", F.lit(feed)))
     own_id = F.when(F.col("feed") == "movies", record_id(field(MOVIE_FILE_FIELDS.index("id")))).otherwise(record_id(field(0)))
-    records.where(own_id.isNull()).write.parquet(join_path(root, "rejected"))
+    write_table(records.where(own_id.isNull()), join_path(root, "rejected"))
     build_silver(spark, feeds, output_root, run_id, current=current)
     open_warehouse(spark, output_root)
 

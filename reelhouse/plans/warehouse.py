@@ -31,7 +31,7 @@ from reelhouse.plans.bronze import bronze_credits, quarantine_bad_json, type_mov
 from reelhouse.plans.current import current_credits, current_movies
 from reelhouse.plans.feed_checks import orphan_credits
 from reelhouse.plans.silver import FOREIGN_KEYS, PRIMARY_KEYS, SILVER_TABLES, Silver
-from reelhouse.session import checkpoint_root, join_path
+from reelhouse.session import checkpoint_root, join_path, write_table
 from reelhouse.sources.feeds import Feeds, read_feeds, read_feeds_csv
 
 class KeyViolation(RuntimeError):
@@ -43,7 +43,7 @@ def new_run_id() -> str:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
+    write_table(df, path)
     return df.sparkSession.read.parquet(path)
 
 

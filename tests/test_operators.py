@@ -177,3 +177,8 @@ def test_numbering_computes_its_rows_once(spark):
 def test_key_checks_shuffle_numbers_for_their_names(spark, tiny_tables):
     plan = key_report(tiny_tables, PKS, EDGES)._jdf.queryExecution().optimizedPlan().toString()
     assert "AS check#" in plan
+
+
+def test_numbered_tables_are_stored_with_zstd(spark):
+    numbered = number_rows(spark.range(5), "id", "n")
+    assert all(".zstd." in path for path in numbered.inputFiles()) and numbered.inputFiles()
