@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from reelhouse.plans.release_changes import apply_changes, write_changes
+from reelhouse.plans.release_changes import apply_changes, compare_releases, write_changes
 from reelhouse.plans.tagging import missing_keywords
 from reelhouse.sources.feeds import CREDIT_FEED_SCHEMA, MOVIE_FEED_SCHEMA
 from reelhouse.streaming.feeds import stream_complete_titles
@@ -34,6 +34,15 @@ def test_changes_lead_to_the_new_release(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "2" / "changes")).isEmpty()
 
 
+def test_releases_are_compared_without_a_join(spark):
+    schema = "id long, s string, t string"
+    old = spark.createDataFrame([(1, "a", None), (2, "b", "c"), (3, None, None)], schema)
+    new = spark.createDataFrame([(1, None, "a"), (2, "b", "c"), (4, None, None)], schema)
+    changes = compare_releases(old, new, ["id"])
+    assert {r["id"]: r["change"] for r in changes.collect()} == {1: "update", 3: "delete", 4: "insert"}
+    assert "Join" not in changes._jdf.queryExecution().toString()
+
+
 def test_titles_are_announced_once(spark, tmp_path):
     day = lambda n: datetime(2026, 1, 1) + timedelta(days=n)
     movies, credits = str(tmp_path / "movies"), str(tmp_path / "credits")
