@@ -26,3 +26,9 @@ def test_rating_means_drop_no_digits_and_survive_large_values(spark):
                                "k string, r double")
     means = dict(df.groupBy("k").agg(rounded_rating_mean(F.col("r"))).collect())
     assert means == {"a": 7.0, "b": 7.01, "c": 5e39, "d": None, "e": 0.13}
+
+
+def test_blanks_around_a_list(spark):
+    texts = ['[{"id": 1}]', ' \t[{"id": 1}]', '[{"id": 1}]\n ', ' [{"id": 1}] ', '{"id": 1}', '[{"id": 1}] x', 'x[{"id": 1}]', ' ', '']
+    parsed = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_list(F.col("t"), ["id"]).alias("p"))
+    assert [r["i"] for r in parsed.orderBy("i").collect() if r["p"] is not None] == [0, 1, 2, 3]
